@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import trim_controls
 
-_LONG_MIN = -(2**63)
-_LONG_MAX = 2**63 - 1
-
 # An optional sign and ASCII digits, nothing else.
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # A plain decimal number: sign, digits with an optional point, optional exponent.
@@ -40,12 +37,13 @@ def whole_long(c: Column | str) -> Column:
     """64-bit integer of any decimal number with a whole value, else NULL.
 
     Surrounding spaces are allowed. ``12.0`` and ``1e3`` are accepted; ``1.5``,
-    ``NaN``, junk and values outside signed 64 bits give NULL.
+    ``NaN``, junk and values outside signed 64 bits give NULL. The text is read as
+    an exact decimal (sign, digits, optional point and exponent); the integer cast
+    truncates, so the value is whole exactly when the two agree.
     """
-    text = trim_controls(_col(c))
-    exact = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
-    whole = (exact == F.floor(exact)) & exact.between(_LONG_MIN, _LONG_MAX)
-    return F.when(whole, exact.cast("long"))
+    exact = trim_controls(_col(c)).try_cast("decimal(38,18)")
+    whole = exact.try_cast("long")
+    return F.when(whole == exact, whole)
 
 
 def finite_double(c: Column | str) -> Column:

@@ -36,11 +36,17 @@ def xml_attribute(line: Column | str, name: str) -> Column:
     quote. The result is NULL when the needle is missing or never closed, and the
     empty string for an empty attribute. Matching is by substring, so ``Id`` also
     matches inside ``PostTypeId``; entities are not decoded.
+
+    Both searches are plain substring searches on the UTF-8 bytes (no regex and no
+    string decoding), which keeps them cheap even where Catalyst repeats the
+    expression, for example in a filter pushed below the projection that defines it.
     """
-    prefix = f'{name}="'
-    hit = F.regexp_substr(_col(line), F.lit(r"\Q" + prefix + r"\E[^" + '"' + r"]*" + '"'))
-    start = len(prefix) + 1
-    return F.substr(hit, F.lit(start), F.length(hit) - F.lit(start))
+    text = _col(line)
+    needle = f'{name}="'
+    found = F.locate(needle, text)
+    value_start = found + F.lit(len(needle))
+    closing = F.call_function("locate", F.lit('"'), text, value_start)
+    return F.when((found > 0) & (closing > 0), F.substr(text, value_start, closing - value_start))
 
 
 def unescape_entities(c: Column | str) -> Column:

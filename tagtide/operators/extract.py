@@ -29,7 +29,10 @@ REJECT_REASONS = ("not_row", "not_question", "no_id", "short_date", "no_tags")
 
 
 def _is_row_line(value):
-    return trim_controls(value).startswith("<row")
+    # Same as trim_controls(value).startswith("<row"), without copying the line:
+    # only the text before the first "<row" is trimmed and must come out empty.
+    found = F.locate("<row", value)
+    return (found > 0) & (trim_controls(F.substr(value, F.lit(1), found - F.lit(1))) == "")
 
 
 def _qualifies(value):

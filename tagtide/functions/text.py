@@ -37,16 +37,13 @@ def xml_attribute(line: Column | str, name: str) -> Column:
     empty string for an empty attribute. Matching is by substring, so ``Id`` also
     matches inside ``PostTypeId``; entities are not decoded.
 
-    Both searches are plain substring searches on the UTF-8 bytes (no regex and no
-    string decoding), which keeps them cheap even where Catalyst repeats the
-    expression, for example in a filter pushed below the projection that defines it.
+    One regular-expression search per attribute, referenced once: the first
+    match of ``name="..."`` (closed by a quote) is element 0 of all matches, and
+    NULL when there is none.
     """
-    text = _col(line)
-    needle = f'{name}="'
-    found = F.locate(needle, text)
-    value_start = found + F.lit(len(needle))
-    closing = F.call_function("locate", F.lit('"'), text, value_start)
-    return F.when((found > 0) & (closing > 0), F.substr(text, value_start, closing - value_start))
+    prefix = f'{name}="'
+    pattern = r"\Q" + prefix + r"\E([^" + '"' + r"]*)" + '"'
+    return F.get(F.regexp_extract_all(_col(line), F.lit(pattern), 1), 0)
 
 
 def unescape_entities(c: Column | str) -> Column:

@@ -12,17 +12,19 @@ source or language is a value of its own; a null or empty text has no tokens and
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.session import broadcast_if_bounded, checkpoint_root
 
-#: Patterns of a topic, tried in this order; other texts are prose.
+#: Phrases that mark a topic, tried in this order; other texts are prose.
 TOPICS = {
-    "legal": r"(?i)licen[sc]e|copyright|all rights reserved",
-    "table": r"\|[^|\n]*\|",
-    "contact": r"@[A-Za-z0-9-]+\.",
+    "legal": ("License", "license", "Copyright", "copyright", "rights reserved"),
+    "table": (" | ",),
+    "contact": ("@",),
 }
 
 #: Target shares: those of the values listed, or an exponent that flattens the shares found.
@@ -39,15 +41,15 @@ TOLERANCE = 0.01
 
 def text_topic(text: str = "text") -> Column:
     topic = F.lit("prose")
-    for name, pattern in reversed(TOPICS.items()):
-        topic = F.when(F.col(text).rlike(pattern), name).otherwise(topic)
+    for name, phrases in reversed(TOPICS.items()):
+        topic = F.when(reduce(or_, (F.contains(F.col(text), F.lit(p)) for p in phrases)), name).otherwise(topic)
     return topic
 
 
 def text_tokens(text: str = "text") -> Column:
-    """Words between spaces and line ends, as the measure of a text's size."""
-    flat = F.translate(F.coalesce(text, F.lit("")), "\n\t", "  ")
-    return F.when(F.length(flat) == 0, 0).otherwise(F.length(flat) - F.length(F.replace(flat, F.lit(" "), F.lit(""))) + 1)
+    """Pieces between single spaces, as a cheap measure of a text's size."""
+    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit("")))
+    return F.when(F.length(text) > 0, spaces + 1).otherwise(0)
 
 
 def _wanted(cells: DataFrame, column: str, target: float | Mapping[str, float], total: float) -> DataFrame:
@@ -65,6 +67,7 @@ def _wanted(cells: DataFrame, column: str, target: float | Mapping[str, float],
 def fit_cells(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]], rounds: int = ROUNDS) -> DataFrame:
     """Add ``probability`` to a table of cells with ``tokens``, one column for each target."""
     checkpoint_root(cells.sparkSession)
+    cells = cells.checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     keys = [*targets]
     for column in keys:

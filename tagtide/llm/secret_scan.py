@@ -41,7 +41,7 @@ MIN_ASSIGNED = 6
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: What a text must hold to be worth scanning; it lets through every text that the patterns above match.
 _WORTH_SCANNING = (
     r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
@@ -158,7 +158,7 @@ def _readable(text: str) -> bool:
 
 def _from_base64(layer: _Layer) -> Iterator[_Layer]:
     for m in _BASE64.finditer(layer.text):
-        run = m[0].replace("-", "+").replace("_", "/")
+        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         run = run[: len(run) - (len(run) % 4 == 1)]
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4))

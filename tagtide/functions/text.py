@@ -41,8 +41,7 @@ def xml_attribute(line: Column | str, name: str) -> Column:
     match of ``name="..."`` (closed by a quote) is element 0 of all matches, and
     NULL when there is none.
     """
-    prefix = f'{name}="'
-    pattern = r"\Q" + prefix + r"\E([^" + '"' + r"]*)" + '"'
+    pattern = rf'\Q{name}="\E([^"]*)"'
     return F.get(F.regexp_extract_all(_col(line), F.lit(pattern), 1), 0)
 
 

@@ -198,7 +198,7 @@ YEARLY_STATS_FROM_EVENTS_SQL = _EVENT_STATS + "\nSELECT * FROM stats"
 
 LEADERBOARD_FROM_EVENTS_SQL = _EVENT_STATS + _TOP20.format(src="stats")
 
-CLEAN__EVENT_STATS = _EVENT_STATS + "," + _CLEAN_OF_STATS + "\nSELECT * FROM clean"
+CLEAN_EVENT_STATS_SQL = _EVENT_STATS + "," + _CLEAN_OF_STATS + "\nSELECT * FROM clean"
 
 TOP_TAGS_FROM_STATS_SQL = (
     f"""

@@ -69,7 +69,10 @@ def write_top_tags(top: DataFrame, path: str, mode: str = "errorifexists") -> No
     _write_lines(ordered, F.concat_ws("\t", *[_text(c) for c in cols]), path, mode)
 
 
-_CLEAN_CSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+_CLEAN_CSV_OPTIONS = {
+    "sep": "\t", "header": "true", "quote": '"', "escape": '"', "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_clean_stats(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -79,4 +82,4 @@ def write_clean_stats(clean: DataFrame, path: str, mode: str = "errorifexists")
 
 def read_clean_stats(spark: SparkSession, path: str) -> DataFrame:
     """Read clean statistics back with declared types, inferring nothing."""
-    return spark.read.schema(CLEAN_STATS).options(mode="FAILFAST", **_CLEAN_CSV_OPTIONS).csv(path)
+    return spark.read.schema(CLEAN_STATS).options(mode="FAILFAST", multiLine=True, **_CLEAN_CSV_OPTIONS).csv(path)

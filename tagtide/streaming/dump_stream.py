@@ -125,7 +125,9 @@ def read_upserted_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 def _version_before(spark: SparkSession, board_dir: str, batch_id: int) -> int | None:
     try:
         versions = spark.read.parquet(board_dir).select("version")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
 
@@ -143,8 +145,14 @@ def start_leaderboard_stream(
     stat_columns = ["year", "tag", *_TOTALS]
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.select(*stat_columns).persist()
+        try:
+            write_board(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def write_board(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.select(*stat_columns)
         changed_years = changed.select("year").distinct()
         previous_version = _version_before(spark, board, batch_id)
         if previous_version is None:

@@ -33,25 +33,11 @@ NA_MARKERS = (
 CORE_LANGUAGES = ("python", "java", "javascript", "php", "c#")
 FRONTEND_FRAMEWORKS = ("reactjs", "angularjs", "vue.js")
 MOBILE_ECOSYSTEM = ("android", "ios", "kotlin", "swift", "flutter")
-AI_CORE = ("machine-learning", "deep-learning", "neural-network", "data-science", "nlp", "computer-vision")
-AI_PYTHON_STACK = ("tensorflow", "keras", "pytorch", "scikit-learn", "numpy", "pandas")
-AI_LLM = ("chatgpt", "gpt", "gpt-3", "gpt-4", "openai-api", "llm", "langchain", "huggingface-transformers")
 ML_FRAMEWORKS = ("tensorflow", "keras", "pytorch", "scikit-learn")
 TF_VS_PT = ("tensorflow", "pytorch")
 
 AI_GROUP_NAMES = ("ai_core", "ai_python_stack", "ai_llm")
 
-DEFAULT_GROUPS = {
-    "core_languages": CORE_LANGUAGES,
-    "frontend_frameworks": FRONTEND_FRAMEWORKS,
-    "mobile_ecosystem": MOBILE_ECOSYSTEM,
-    "ai_core": AI_CORE,
-    "ai_python_stack": AI_PYTHON_STACK,
-    "ai_llm": AI_LLM,
-    "ml_frameworks": ML_FRAMEWORKS,
-    "tf_vs_pt": TF_VS_PT,
-}
-
 # Default cleaning thresholds: years kept (both ends included) and the smallest count.
 YEAR_MIN = 2008
 YEAR_MAX = 2024

@@ -74,3 +74,12 @@ def test_clean_stats_round_trip(spark, tmp_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     with open(next(os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-"))) as handle:
         assert handle.readline().rstrip("\n").split("\t")[:3] == ["year", "tag", "count"]
+
+
+def test_clean_stats_keep_tags_with_breaks_and_padding(spark, tmp_dir):
+    tags = [" pad ", "a\nb", "a\rb", 'q"t', "t\tb"]  # made up: characters that a delimited file must protect
+    values = {"bigint": 3, "double": 1.5, "int": 3}
+    row = {f.name: values.get(f.dataType.simpleString(), "2010") for f in CLEAN_STATS}
+    written = spark.createDataFrame([row | {"tag": t} for t in tags], CLEAN_STATS)
+    write_clean_stats(written, f"{tmp_dir}/clean")
+    assert sorted(r.tag for r in read_clean_stats(spark, f"{tmp_dir}/clean").collect()) == sorted(tags)

@@ -19,7 +19,7 @@ Cleaning is narrow: filters and projections only, no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,12 @@ def _missing(c: Column, na_markers: Iterable[str]) -> Column:
     return c.isNull() | c.isin(markers)
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
+    fields = F.split(text, "\t")
+    return lines.select("value", *[F.get(fields, i).alias(name) for i, name in enumerate(RAW_STAT_FIELDS)])
+
+
 def split_stat_lines(lines: DataFrame) -> DataFrame:
     """Raw statistics fields of every non-empty line, all as text.
 
@@ -57,13 +63,7 @@ def split_stat_lines(lines: DataFrame) -> DataFrame:
     nine named fields; absent fields are NULL and surplus fields are ignored. The
     original line is kept in ``value``.
     """
-    text = F.regexp_replace(F.col("value"), r"\r\z", "")
-    fields = F.split(F.col("text"), "\t")
-    return (
-        lines.select("value", text.alias("text"))
-        .where(F.col("text") != "")
-        .select("value", *[F.get(fields, i).alias(name) for i, name in enumerate(RAW_STAT_FIELDS)])
-    )
+    return _split_lines(lines.where(~F.col("value").isin("", "\r")))
 
 
 def _typed_raw(raw: DataFrame) -> DataFrame:
@@ -107,22 +107,23 @@ def clean_stat_lines(
     )
 
 
-def clean_stat_line_rejects(
+def check_stat_lines(
     lines: DataFrame,
     year_min: int = YEAR_MIN,
     year_max: int = YEAR_MAX,
     min_count: int = MIN_COUNT,
     na_markers: Iterable[str] = NA_MARKERS,
 ) -> DataFrame:
-    """Non-empty lines that cleaning removes, with the first rule each breaks.
+    """Every line with the first reason cleaning drops it for, NULL if it is kept.
 
-    Reasons, in order: missing_key, bad_number, year_out_of_range, low_count.
+    Reasons, in order: empty (nothing but a carriage return), then ``CLEAN_REJECT_REASONS``.
     Columns: value (the original line), reason.
     """
-    typed = _typed_raw(split_stat_lines(lines))
+    typed = _typed_raw(_split_lines(lines))
     year, count = F.col("year_num"), F.col("count_num")
     reason = (
-        F.when(
+        F.when(F.col("value").isin("", "\r"), F.lit("empty"))
+        .when(
             _missing(F.col("year"), na_markers)
             | _missing(F.col("tag"), na_markers)
             | _missing(F.col("count"), na_markers),
@@ -132,7 +133,15 @@ def clean_stat_line_rejects(
         .when(~year.between(year_min, year_max), F.lit("year_out_of_range"))
         .when(count < min_count, F.lit("low_count"))
     )
-    return typed.select("value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return typed.select("value", reason.alias("reason"))
+
+
+def clean_stat_line_rejects(lines: DataFrame, **rules) -> DataFrame:
+    """Non-empty lines that cleaning removes, with the first rule each breaks.
+
+    ``rules`` are those of ``check_stat_lines``. Columns: value (the original line), reason.
+    """
+    return check_stat_lines(lines, **rules).where(F.col("reason") != "empty")
 
 
 def clean_stats(
@@ -141,16 +150,17 @@ def clean_stats(
     year_max: int = YEAR_MAX,
     min_count: int = MIN_COUNT,
     na_markers: Iterable[str] = NA_MARKERS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Clean typed statistics (year as text) into clean statistics (year as INT).
 
     Drops rows whose tag is missing, whose year text is not a whole number,
     whose year is out of range or whose count is under ``min_count``. Every
-    other column keeps its value.
+    other column keeps its value; ``keep`` names further ones to carry along.
     """
     year = whole_long("year")
     kept = stats.where(~_missing(F.col("tag"), na_markers) & _range_ok(year, F.col("count"), year_min, year_max, min_count))
-    return kept.select(year.cast("int").alias("year"), *CLEAN_STAT_COLUMN_NAMES[1:])
+    return kept.select(year.cast("int").alias("year"), *CLEAN_STAT_COLUMN_NAMES[1:], *keep)
 
 
 def clean_profile(clean: DataFrame, n_years: int = 5) -> DataFrame:

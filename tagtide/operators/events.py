@@ -40,6 +40,11 @@ def typed_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_event_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``reason`` to every line: ``malformed`` if the typed reader skips it, else NULL."""
+    return lines.withColumn("reason", F.when(F.size(_fields(F.col("value"))) < 6, "malformed"))
+
+
 def event_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines the typed reader skips, untrimmed, with their field count (0 if empty)."""
     return (

@@ -113,12 +113,8 @@ def tag_events(lines: DataFrame) -> DataFrame:
     return exploded.where(F.col("tag").isNotNull())
 
 
-def dump_rejects(lines: DataFrame) -> DataFrame:
-    """Every line that yields no tag event, with the first rule it breaks.
-
-    Reasons, in order: not_row, not_question, no_id, short_date, no_tags.
-    Columns: line_no, reason.
-    """
+def check_dump_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``reason`` to every line: the first of ``REJECT_REASONS`` it fails for, NULL if it yields events."""
     value = F.col("value")
     post_type = xml_attribute(value, "PostTypeId")
     created = xml_attribute(value, "CreationDate")
@@ -129,4 +125,9 @@ def dump_rejects(lines: DataFrame) -> DataFrame:
         .when(created.isNull() | (F.length(created) < 4), F.lit("short_date"))
         .when(F.size(parse_tags(xml_attribute(value, "Tags"))) == 0, F.lit("no_tags"))
     )
-    return lines.select("line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return lines.withColumn("reason", reason)
+
+
+def dump_rejects(lines: DataFrame) -> DataFrame:
+    """Every line that yields no tag event, with the first rule it breaks. Columns: line_no, reason."""
+    return check_dump_lines(lines).select("line_no", "reason").where(F.col("reason").isNotNull())

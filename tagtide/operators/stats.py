@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tagtide.functions import strict_long
 from tagtide.vocab import TOP_K
 
+# Part of the error message of a total that doesn't fit.
+OVERFLOW = "is outside signed 64 bits"
+
 _TOTALS = (("total_views", "views"), ("total_score", "score"), ("total_answers", "answers"))
 
 
@@ -28,16 +31,45 @@ def rounded_average(total: Column, count: Column) -> Column:
     return F.round(exact, 6).cast("double")
 
 
+def exact_sum(metric: str) -> Column:
+    """Sum of a 64-bit column as a decimal, which neither wraps nor depends on the order of rows."""
+    return F.sum(F.col(metric).cast("decimal(20,0)"))
+
+
+def _outside_long(total: Column) -> Column:
+    return ~total.between(F.lit(-(2**63)), F.lit(2**63 - 1))
+
+
+def checked_long(total: str, name: str) -> Column:
+    """An exact sum as a 64-bit column ``name``; a sum that doesn't fit fails the job, in any ANSI mode."""
+    exact = F.col(total)
+    error = F.raise_error(F.concat(F.lit(f"{name} {OVERFLOW}: "), exact.cast("string")))
+    return F.when(_outside_long(exact), error).otherwise(exact.try_cast("long")).alias(name)
+
+
+def tag_totals(events: DataFrame) -> DataFrame:
+    """Event count and metric totals per (year, tag); works on streams too."""
+    sums = events.groupBy("year", "tag").agg(
+        F.count(F.lit(1)).alias("count"), *[exact_sum(metric).alias(name) for name, metric in _TOTALS]
+    )
+    return sums.select("year", "tag", "count", *[checked_long(name, name) for name, _ in _TOTALS])
+
+
+def overflowing_totals(events: DataFrame) -> DataFrame:
+    """The totals that keep ``yearly_tag_stats`` from succeeding. Columns: year, tag, metric, exact_total."""
+    sums = events.groupBy("year", "tag").agg(*[exact_sum(metric).alias(name) for name, metric in _TOTALS])
+    named = F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(name).cast("decimal(38,0)").alias("exact_total")) for name, _ in _TOTALS
+    ])
+    return sums.select("year", "tag", F.inline(named)).where(_outside_long(F.col("exact_total")))
+
+
 def yearly_tag_stats(events: DataFrame) -> DataFrame:
     """Per (year, tag): event count, metric totals and six-decimal averages.
 
-    Nothing is filtered. With ANSI mode on (Spark's default) a total outside
-    signed 64 bits fails the job instead of wrapping.
+    Nothing is filtered. A total outside signed 64 bits fails the job.
     """
-    totals = events.groupBy("year", "tag").agg(
-        F.count(F.lit(1)).alias("count"),
-        *[F.sum(metric).alias(name) for name, metric in _TOTALS],
-    )
+    totals = tag_totals(events)
     count = F.col("count")
     return totals.select(
         "year",
@@ -72,13 +104,13 @@ def top_tags(stats: DataFrame, k: int = TOP_K) -> DataFrame:
 def stat_line_totals(lines: DataFrame) -> DataFrame:
     """Leaderboard input read straight from statistics hand-off lines, before cleaning.
 
-    Trailing tabs are removed, the line is split on single tabs and lines with
+    A final carriage return and then trailing tabs are removed, the line is split on single tabs and lines with
     fewer than nine fields, or an empty sixth field, are skipped. year and tag
     stay raw text; the four totals are an optional sign and ASCII digits, else 0,
     without trimming. Repeated lines stay separate rows.
     Columns: year, tag, count, total_views, total_score, total_answers.
     """
-    fields = F.split(F.regexp_replace(F.col("value"), r"\t+\z", ""), "\t")
+    fields = F.split(F.regexp_replace(F.col("value"), r"\t*\r?\z", ""), "\t")
     kept = lines.select(fields.alias("f")).where((F.size("f") >= 9) & (F.col("f")[5] != ""))
     f = F.col("f")
     return kept.select(

@@ -99,6 +99,23 @@ def rank_by_change(summary: DataFrame) -> DataFrame:
     return number_rows(summary, change_order(), "change_rank")
 
 
+def year_over_year(popularity: DataFrame) -> DataFrame:
+    """Change in each tag's popularity from its previous observed year; NULL in its first.
+
+    Years without the tag are skipped, not filled with 0.
+    Columns: year, tag, popularity, previous_year, previous_popularity, absolute_change, relative_change_pct.
+    """
+    seen = Window.partitionBy("tag").orderBy("year")
+    change = F.col("popularity") - F.col("previous_popularity")
+    return (
+        popularity.select("year", "tag", "popularity")
+        .withColumn("previous_year", F.lag("year").over(seen))
+        .withColumn("previous_popularity", F.lag("popularity").over(seen))
+        .withColumn("absolute_change", change)
+        .withColumn("relative_change_pct", F.try_divide("absolute_change", "previous_popularity") * 100)
+    )
+
+
 def wide_trends(grid: DataFrame, tags: Sequence[str]) -> DataFrame:
     """One column per tag (in the given order) with its popularity, per group and year.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import extract, sketches
-from tagtide.operators.stats import top_tags
-from tagtide.plans.tables import dump_clean, dump_events, dump_stats, post_lines
+from tagtide.operators import extract, posts, sketches
+from tagtide.operators.stats import OVERFLOW, overflowing_totals, top_tags, yearly_tag_stats
+from tagtide.plans.tables import dump_clean, dump_events, dump_stats, post_lines, table
 
 
 def tag_events_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +58,32 @@ def approx_distinct_tags_per_year(spark: SparkSession, tables_dir: str) -> DataF
 def approx_questions_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct questions carrying each tag, over all years."""
     return sketches.approx_questions_per_tag(dump_events(spark, tables_dir))
+
+
+def latest_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every question, without re-exports and older snapshots."""
+    return posts.latest_questions(post_lines(spark, tables_dir))
+
+
+def tag_answer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers, answered questions and answer scores per tag and year."""
+    return posts.tag_answer_activity(post_lines(spark, tables_dir))
+
+
+def tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags used together on questions, with their overlap."""
+    return posts.tag_pairs(latest_questions(spark, tables_dir))
+
+
+def dump_stats_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the yearly statistics of the damaged dump and name the totals that make them fail.
+
+    The result is empty exactly when the statistics succeed; any other error is raised.
+    """
+    events = extract.tag_events(table(spark, tables_dir, "overflow_lines"))
+    try:
+        yearly_tag_stats(events).write.format("noop").mode("overwrite").save()
+    except PySparkException as error:
+        if OVERFLOW not in str(error):
+            raise
+    return overflowing_totals(events)

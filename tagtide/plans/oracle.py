@@ -202,7 +202,7 @@ CLEAN_EVENT_STATS_SQL = _EVENT_STATS + "," + _CLEAN_OF_STATS + "\nSELECT * FROM
 
 TOP_TAGS_FROM_STATS_SQL = (
     f"""
-WITH f AS (SELECT string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f FROM stat_lines),
+WITH f AS (SELECT string_split(regexp_replace(regexp_replace(value, '\\r$', ''), '\\t+$', ''), chr(9)) AS f FROM stat_lines),
 totals AS (
   SELECT f[1] AS year, f[2] AS tag, {_strict_long('f[3]')} AS count, {_strict_long('f[4]')} AS total_views,
          {_strict_long('f[5]')} AS total_score, {_strict_long('f[6]')} AS total_answers
@@ -419,6 +419,109 @@ PYTORCH_SHARE_LATEST_SQL = (
 
 CLEAN_STATS_RELOAD_SQL = CLEAN_DUMP_STATS_SQL
 
+TAG_YEAR_OVER_YEAR_SQL = (
+    _DUMP_CLEAN
+    + """,
+p AS (SELECT year, tag, count / sum(count) OVER (PARTITION BY year) AS popularity FROM clean),
+q AS (SELECT a.*, (SELECT max(b.year) FROM p b WHERE b.tag = a.tag AND b.year < a.year) AS previous_year FROM p a)
+SELECT q.year, q.tag, q.popularity, q.previous_year, p.popularity AS previous_popularity,
+       q.popularity - p.popularity AS absolute_change, (q.popularity - p.popularity) / p.popularity * 100 AS relative_change_pct
+FROM q LEFT JOIN p ON p.tag = q.tag AND p.year = q.previous_year"""
+)
+
+# Each line's own Id, and whether a later line of the same kind of post has the same one.
+_OWN_IDS = f"""
+own AS (
+  SELECT line_no, value, {_attr('value', 'PostTypeId')} AS kind, nullif({_attr('value', ' Id')}, '') AS own_id
+  FROM post_lines
+)"""
+
+_LATEST_QUESTIONS = (
+    _DUMP_QUESTIONS
+    + ","
+    + _OWN_IDS
+    + """,
+latest AS (
+  SELECT line_no, own_id AS question_id, year, tags, score, answers, views FROM questions JOIN own USING (line_no)
+  WHERE own_id IS NULL OR line_no IN (SELECT max(line_no) FROM questions JOIN own USING (line_no) GROUP BY own_id)
+)"""
+)
+
+LATEST_QUESTIONS_SQL = "WITH " + _LATEST_QUESTIONS + "\nSELECT * FROM latest"
+
+TAG_PAIRS_SQL = (
+    "WITH "
+    + _LATEST_QUESTIONS
+    + """,
+t AS (SELECT DISTINCT line_no, unnest(tags) AS tag FROM latest),
+n AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+both_tags AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both FROM t a JOIN t b ON a.line_no = b.line_no AND a.tag < b.tag GROUP BY ALL
+)
+SELECT tag_a, tag_b, n_both, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS jaccard
+FROM both_tags JOIN n a ON a.tag = tag_a JOIN n b ON b.tag = tag_b"""
+)
+
+TAG_ANSWER_ACTIVITY_SQL = (
+    "WITH "
+    + _LATEST_QUESTIONS
+    + f""",
+every_answer AS (
+  SELECT own.*, {_attr('value', 'ParentId')} AS parent, substr({_attr('value', 'CreationDate')}, 1, 4) AS answer_year,
+         {_strict_long(_trim(_attr('value', 'Score')))} AS answer_score
+  FROM own JOIN rowlines USING (line_no) WHERE kind = '2' AND length({_attr('value', 'CreationDate')}) >= 4
+),
+answer AS (
+  SELECT * FROM every_answer
+  WHERE own_id IS NULL OR line_no IN (SELECT max(line_no) FROM every_answer GROUP BY own_id)
+)
+SELECT answer_year AS year, tag, count(*) AS n_answers, count(DISTINCT parent) AS n_questions, sum(answer_score)::BIGINT AS total_score
+FROM answer JOIN (SELECT DISTINCT question_id, unnest(tags) AS tag FROM latest) ON question_id = parent
+GROUP BY ALL"""
+)
+
+DUMP_STATS_OVERFLOW_SQL = (
+    "WITH "
+    + _DUMP_EVENTS.replace("post_lines", "overflow_lines")
+    + """,
+sums AS (
+  SELECT year, tag, unnest(['total_views', 'total_score', 'total_answers']) AS metric,
+         unnest([sum(views::HUGEINT), sum(score::HUGEINT), sum(answers::HUGEINT)]) AS total
+  FROM events GROUP BY year, tag
+)
+SELECT year, tag, metric, total::DECIMAL(38,0) AS exact_total FROM sums
+WHERE total NOT BETWEEN -9223372036854775808 AND 9223372036854775807"""
+)
+
+INTAKE_AUDIT_SQL = f"""
+WITH lines AS (
+  SELECT 'post_lines' AS source, coalesce(reason, 'kept') AS outcome
+  FROM post_lines LEFT JOIN ({DUMP_REJECTS_SQL}) USING (line_no)
+  UNION ALL SELECT 'event_lines', 'malformed' FROM ({EVENT_LINE_REJECTS_SQL})
+  UNION ALL SELECT 'event_lines', 'kept' FROM ({EVENT_LINES_TYPED_SQL})
+  UNION ALL SELECT 'stat_lines', 'empty' FROM stat_lines WHERE regexp_replace(value, '\\r$', '') = ''
+  UNION ALL SELECT 'stat_lines', reason FROM ({CLEAN_STATS_REJECTS_SQL})
+  UNION ALL SELECT 'stat_lines', 'kept' FROM ({CLEAN_YEARLY_STATS_SQL})
+)
+SELECT source, outcome, count(*) AS n_lines FROM lines GROUP BY ALL"""
+
+
+def _control_totals(archive: str, output: str, sql: str) -> str:
+    sums = ", ".join(
+        f"coalesce(sum({c}::HUGEINT), 0)::DECIMAL(38,0) AS {name}"
+        for c, name in (("count", "total_count"), *[(c, c) for c in ("total_views", "total_score", "total_answers")])
+    )
+    return f"SELECT '{archive}' AS archive, '{output}' AS output, count(*) AS n_rows, {sums} FROM ({sql})"
+
+
+HANDOFF_REFRESH_SQL = "\nUNION ALL ".join([
+    _control_totals("event_lines", "yearly_stats", YEARLY_STATS_FROM_EVENTS_SQL),
+    _control_totals("event_lines", "top_tags", LEADERBOARD_FROM_EVENTS_SQL),
+    _control_totals("event_lines", "clean_stats", CLEAN_EVENT_STATS_SQL),
+    _control_totals("stat_lines", "top_tags", TOP_TAGS_FROM_STATS_SQL),
+    _control_totals("stat_lines", "clean_stats", CLEAN_YEARLY_STATS_SQL),
+])
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose result SQL can state."""

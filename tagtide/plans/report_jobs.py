@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import correlation, popularity, shares, trends
 from tagtide.operators.groups import TagRequest
-from tagtide.plans.tables import YEAR_SPAN, dump_clean, dump_popularity, tag_request
+from tagtide.plans.tables import YEAR_SPAN, dump_clean, dump_clean_once, dump_popularity, tag_request
 from tagtide.vocab import (
     AI_GROUP_NAMES,
     CORE_LANGUAGES,
@@ -48,6 +48,11 @@ def _clean(spark: SparkSession, tables_dir: str, clean: DataFrame | None) -> Dat
     return dump_clean(spark, tables_dir) if clean is None else clean
 
 
+def _clean_once(spark: SparkSession, tables_dir: str, clean: DataFrame | None) -> DataFrame:
+    """As ``_clean``, for reports whose branches would each scan the dump."""
+    return dump_clean_once(spark, tables_dir) if clean is None else clean
+
+
 def _popularity(spark: SparkSession, tables_dir: str, clean: DataFrame | None) -> DataFrame:
     return dump_popularity(spark, tables_dir) if clean is None else popularity.tag_popularity(clean, YEAR_SPAN)
 
@@ -75,6 +80,11 @@ def distinct_tags(spark: SparkSession, tables_dir: str, clean: DataFrame | None
     return popularity.distinct_tags(_clean(spark, tables_dir, clean))
 
 
+def tag_year_over_year(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Each clean tag's change in popularity since the year it was last seen in."""
+    return trends.year_over_year(_popularity(spark, tables_dir, clean))
+
+
 def popularity_preview(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """First five popularity rows in year and tag order."""
     return _popularity(spark, tables_dir, clean).orderBy("year", "tag").limit(5)
@@ -155,7 +165,7 @@ def react_share_latest(spark: SparkSession, tables_dir: str, clean: DataFrame |
 
 def tensorflow_vs_pytorch(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Yearly shares of tensorflow and pytorch within the pair, only if both exist."""
-    h2h = shares.head_to_head(_clean(spark, tables_dir, clean), _preset(spark, "tf_vs_pt", TF_VS_PT))
+    h2h = shares.head_to_head(_clean_once(spark, tables_dir, clean), _preset(spark, "tf_vs_pt", TF_VS_PT))
     tf, pt = TF_VS_PT
     return h2h.groupBy("year").agg(
         F.max(F.when(F.col("tag") == tf, F.col("share"))).alias("tf_share"),
@@ -247,12 +257,12 @@ def group_share(spark: SparkSession, tables_dir: str, clean: DataFrame | None =
 
 def group_split(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """In-group and out-of-group counts of every year, per group, with the share."""
-    return shares.group_split(_clean(spark, tables_dir, clean), tag_request(spark, tables_dir), YEAR_SPAN)
+    return shares.group_split(_clean_once(spark, tables_dir, clean), tag_request(spark, tables_dir), YEAR_SPAN)
 
 
 def group_head_to_head(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Each tag's share of its group's yearly count, for groups whose tags all exist."""
-    return shares.head_to_head(_clean(spark, tables_dir, clean), tag_request(spark, tables_dir))
+    return shares.head_to_head(_clean_once(spark, tables_dir, clean), tag_request(spark, tables_dir))
 
 
 def group_trend_grid(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
@@ -277,7 +287,7 @@ def tag_year_wide(spark: SparkSession, tables_dir: str, clean: DataFrame | None
     Columns: group_name, year, then one column per found tag of any group (in
     order of first request); a tag outside a group is NULL in that group's rows.
     """
-    clean = _clean(spark, tables_dir, clean)
+    clean = _clean_once(spark, tables_dir, clean)
     request = tag_request(spark, tables_dir)
     found = {r["tag"] for r in popularity.present_tags(clean, request).collect()}
     ordered = [r["tag"] for r in request.rows.orderBy("group_name", "position").collect() if r["tag"] in found]
@@ -294,7 +304,8 @@ def _python_stack_request(spark: SparkSession, tables_dir: str) -> TagRequest:
 
 def python_correlation(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Correlation of python's yearly popularity with each found Python AI stack tag."""
-    grid = trends.trend_grid(_popularity(spark, tables_dir, clean), _python_stack_request(spark, tables_dir))
+    clean = _clean_once(spark, tables_dir, clean)
+    grid = trends.trend_grid(popularity.tag_popularity(clean, YEAR_SPAN), _python_stack_request(spark, tables_dir))
     pairs = correlation.pair_correlation(grid, anchor="python")
     return pairs.select(F.col("tag_b").alias("tag"), "corr")
 

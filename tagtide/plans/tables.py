@@ -9,6 +9,7 @@ from tagtide.operators.extract import tag_events
 from tagtide.operators.groups import TagRequest
 from tagtide.operators.popularity import tag_popularity
 from tagtide.operators.stats import yearly_tag_stats
+from tagtide.session import checkpoint_root
 from tagtide.sources import read_table
 from tagtide.vocab import YEAR_MAX, YEAR_MIN
 
@@ -51,5 +52,14 @@ def dump_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_stats(dump_stats(spark, tables_dir))
 
 
+def dump_clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dump_clean``, computed now and checkpointed, for reports that read it in several branches.
+
+    It has a row per year and common tag, so this costs little next to a second scan of the dump.
+    """
+    checkpoint_root(spark)
+    return dump_clean(spark, tables_dir).checkpoint()
+
+
 def dump_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_popularity(dump_clean(spark, tables_dir), YEAR_SPAN)

@@ -8,20 +8,24 @@ overwrite, so a batch replayed after a failure rewrites the same output.
 """
 
 from tagtide.streaming.dump_stream import (
+    read_clean_table,
     read_dump_stream,
     read_event_output,
     read_leaderboard,
     read_upserted_stats,
+    start_clean_stats_stream,
     start_event_stream,
     start_leaderboard_stream,
     start_yearly_stats_stream,
 )
 
 __all__ = [
+    "read_clean_table",
     "read_dump_stream",
     "read_event_output",
     "read_leaderboard",
     "read_upserted_stats",
+    "start_clean_stats_stream",
     "start_event_stream",
     "start_leaderboard_stream",
     "start_yearly_stats_stream",

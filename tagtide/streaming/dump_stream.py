@@ -6,6 +6,7 @@
   store (update mode) and upserts the changed rows: each batch writes the new
   values of the keys it changed, and readers take the latest value per key.
   The year is a plain key, with no watermark, so late lines are never dropped.
+* ``start_clean_stats_stream`` follows that table and keeps its clean rows current.
 * ``start_leaderboard_stream`` keeps the same totals and replaces the top K of
   each changed year. A year's new top K is drawn from its previous top K and
   the tags whose totals changed in the batch: a changed tag's count only grows,
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.operators.clean import clean_stats
 from tagtide.operators.extract import tag_events
-from tagtide.operators.stats import rounded_average, top_tags
-from tagtide.schemas import POST_LINES
+from tagtide.operators.stats import rounded_average, tag_totals, top_tags
+from tagtide.schemas import CLEAN_STATS, POST_LINES, YEARLY_STATS
 from tagtide.sources import write_tag_events
 from tagtide.vocab import TOP_K
 
@@ -76,15 +78,6 @@ def read_event_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/typed").drop("batch")
 
 
-def _running_totals(lines: DataFrame) -> DataFrame:
-    return tag_events(lines).groupBy("year", "tag").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("views").alias("total_views"),
-        F.sum("score").alias("total_score"),
-        F.sum("answers").alias("total_answers"),
-    )
-
-
 def _with_averages(totals: DataFrame) -> DataFrame:
     count = F.col("count")
     return totals.select(
@@ -110,7 +103,7 @@ def start_yearly_stats_stream(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         _with_averages(changed).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = _running_totals(lines).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = tag_totals(tag_events(lines)).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 
@@ -122,6 +115,39 @@ def read_upserted_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.select("year", "tag", *[F.col(f"row.{c}").alias(c) for c in values])
 
 
+def start_clean_stats_stream(
+    spark: SparkSession,
+    stats_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Follow the table of ``start_yearly_stats_stream`` and upsert its clean rows into ``table_dir``.
+
+    Its rows hold totals over all lines so far, so the count threshold applies to those: a pair
+    appears once its count is high enough. Rows keep the number of the batch they come from, which
+    makes the newest values win whatever order the files are read in.
+    """
+    source = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]*$", 1).cast("long")
+    changes = spark.readStream.schema(YEARLY_STATS).parquet(f"{stats_dir.rstrip('/')}/*").withColumn("version", source)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+
+    return _start(
+        clean_stats(changes, keep=["version"]).writeStream.foreachBatch(upsert), checkpoint_dir, available_now, processing_time
+    )
+
+
+def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current clean statistics: the newest row of every (year, tag)."""
+    values = CLEAN_STATS.fieldNames()[2:]
+    log = spark.read.parquet(table_dir)
+    latest = log.groupBy("year", "tag").agg(F.max_by(F.struct(*values), F.col("version")).alias("row"))
+    return latest.select("year", "tag", "row.*")
+
+
 def _version_before(spark: SparkSession, board_dir: str, batch_id: int) -> int | None:
     try:
         versions = spark.read.parquet(board_dir).select("version")
@@ -167,7 +193,7 @@ def start_leaderboard_stream(
             result = carried.unionByName(reranked)
         result.write.mode("overwrite").parquet(f"{board}/version={batch_id}")
 
-    writer = _running_totals(lines).writeStream.outputMode("update").foreachBatch(refresh)
+    writer = tag_totals(tag_events(lines)).writeStream.outputMode("update").foreachBatch(refresh)
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("post_lines", "event_lines", "stat_lines", "tag_groups")
+INPUT_TABLES = ("post_lines", "event_lines", "stat_lines", "tag_groups", "overflow_lines")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

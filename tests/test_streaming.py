@@ -8,10 +8,12 @@ from compare import normalized
 from tagtide.operators.extract import tag_events
 from tagtide.operators.stats import top_tags, yearly_tag_stats
 from tagtide.streaming import (
+    read_clean_table,
     read_dump_stream,
     read_event_output,
     read_leaderboard,
     read_upserted_stats,
+    start_clean_stats_stream,
     start_event_stream,
     start_leaderboard_stream,
     start_yearly_stats_stream,
@@ -69,3 +71,16 @@ def test_leaderboard_stream(spark, tmp_dir):
     got = read_leaderboard(spark, out)
     assert normalized(got.collect()) == normalized(expected.collect())
     assert got.where(F.col("year") == "2020").first().tag == "b"
+
+
+def test_clean_stats_follow_the_statistics_table(spark, tmp_dir):
+    # "a" reaches the threshold of ten only with the second half
+    halves = [[_row(i, 2020, "|a|nan|") for i in range(6)], [_row(10 + i, 2020, "|a|nan|", views=3) for i in range(6)]]
+    landing, stats, clean = (os.path.join(tmp_dir, x) for x in ("landing", "stats", "clean"))
+    for i, half in enumerate(halves):
+        _land(spark, landing, [half], i * 1000)
+        lines = read_dump_stream(spark, f"{landing}/*")
+        start_yearly_stats_stream(lines, stats, f"{tmp_dir}/c1", available_now=True).awaitTermination()
+        start_clean_stats_stream(spark, stats, clean, f"{tmp_dir}/c2", available_now=True).awaitTermination()
+        rows = [tuple(r)[:4] for r in read_clean_table(spark, clean).collect()]
+        assert rows == ([] if i == 0 else [(2020, "a", 12, 24)])

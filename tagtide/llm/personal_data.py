@@ -36,6 +36,16 @@ _MOD_97 = """aggregate(split(concat(substring({compact}, 5), left({compact}, 4))
     if(c <= '9', (a * 10 + ascii(c) - 48) % 97, (a * 100 + ascii(c) - 55) % 97)) = 1"""
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 
+#: Countries by the length of their account numbers (IBAN). The length tells where a number ends when more text follows.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
+
 RULES = {
     "email": Rule(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -56,7 +66,7 @@ RULES = {
         r"phone|call|tel|mobile|fax|anruf|appel|llama", 0.6,
     ),
     "iban": Rule(
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
         r"{text} rlike r'[A-Z]{{2}}[0-9]{{2}} ?[A-Z0-9]'",
         _MOD_97.format(compact="replace(value, ' ', '')"),
         r"iban|account|bank|konto|compte|cuenta", 0.7,

@@ -111,6 +111,15 @@ def test_personal_data(spark):
     assert mask_personal_data(df).first().text.startswith("write to [EMAIL][EMAIL] é [PHONE] card [CARD], 4111")
 
 
+@pytest.mark.parametrize("after", ["", " Bitte zahlen", " BIC COBADEFF", " 2 items", " GB82 WEST 1234 5698 7654 32"])
+def test_account_number_before_more_text(spark, after):
+    for number in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00"):
+        df = spark.createDataFrame([(1, f"an {number}{after}")], "doc_id long, text string")
+        spans = [(s.start, s.end) for s in find_personal_data(df).first().personal_data if s.kind == "iban"]
+        assert spans[0] == (3, 3 + len(number)) and len(spans) == 1 + ("GB82" in after)
+        assert mask_personal_data(df).first().text == "an [IBAN]" + (" [IBAN]" if "GB82" in after else after)
+
+
 def test_secrets_in_layers():
     secret = 'token = "abcdef123"'  # made up
     inner = base64.b64encode(secret.encode()).decode()

@@ -117,6 +117,18 @@ def hash_windows(hashes: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
     return mix(out)
 
 
+def running_sums(hashes: np.ndarray) -> np.ndarray:
+    """Sums from which ``run_hashes`` takes the hash of any run of words."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _cached_powers("up", _ODD, len(hashes)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` words that begin at each of ``first``, whatever the size."""
+    return mix((sums[first + size] - sums[first]) * _cached_powers("down", _INVERSE, len(sums))[first])
+
+
 def document_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word of every window that lies within one document, and offsets of the documents in that list."""
     counts = np.maximum(np.diff(words.offsets) - size + 1, 0)

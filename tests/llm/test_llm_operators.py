@@ -168,6 +168,17 @@ def test_benchmark_paraphrase(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 2), (2, 3)}
 
 
+def test_benchmark_items_of_common_words(spark):
+    item, short = " ".join(f"often{i}" for i in range(40)), "often3 often9 ever"
+    changed = item.replace("often7 ", "other ").replace("often20 ", "other ")
+    held = {i: (item, short, changed)[i % 3] for i in range(0, 60)}
+    docs = [(i, f"{prose(i, 50 + i % 8)} {held.get(i, '')} {prose(i + 100, 50)}") for i in range(120)]
+    found = benchmark_overlap.find_benchmark_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item), (2, short)], "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 2 if i % 3 == 1 else 1) for i in held}
+
+
 def test_model_is_a_distribution():
     counts = np.random.default_rng(3).integers(0, 4, (text_quality.SYMBOLS,) * text_quality.ORDER)
     model = np.exp(text_quality.kneser_ney(counts)).reshape(counts.shape)

@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Each layer is scanned, and what can be decoded in it (URL
 escapes, Unicode escapes, base64, compressed data) becomes a further layer, until nothing new
-appears; a layer seen before is not scanned again, so cyclic data ends. Findings in inner layers get
-the span of the original text that holds them. Positions count code points, ends are exclusive.
+appears; a layer seen before at the same place is not scanned again, so cyclic data ends. Findings in inner
+layers get the span of the original text that holds them, once for each place. Positions count code points, ends are exclusive.
 
 A null or empty text has no secrets. Rows and other columns are kept; a column named ``secrets`` is replaced.
 """
@@ -82,6 +82,18 @@ class _Layer(NamedTuple):
             last.start + end - last.at if last.verbatim else last.end,
         )
 
+    def cut(self, start: int, end: int) -> Iterator[_Part]:
+        """The parts between two places, the first one shortened to begin there."""
+        first = bisect_right(self.parts, start, key=lambda p: p.at) - 1
+        until = bisect_right(self.parts, end - 1, key=lambda p: p.at)
+        for p in self.parts[first:until]:
+            skipped = max(start - p.at, 0)
+            yield _Part(p.at + skipped, p.start + skipped * p.verbatim, p.end, p.verbatim)
+
+    def places(self) -> tuple[_Part, ...]:
+        """The parts, with neighbours that stand for the same span taken as one."""
+        return tuple(p for i, p in enumerate(self.parts) if not i or p.verbatim or p[1:] != self.parts[i - 1][1:])
+
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _ASSIGN.finditer(text):
@@ -99,11 +111,11 @@ def _unescape(layer: _Layer, name: str, pattern: re.Pattern, decode: Callable[[s
     def add(piece: str, start: int, end: int, verbatim: bool) -> None:
         nonlocal at
         if piece:
-            origin = layer.origin(start, end)
-            # a verbatim piece of a decoded stretch can only be placed as a whole
-            plain = verbatim and origin[1] - origin[0] == end - start
+            if verbatim:
+                parts.extend(p._replace(at=at + p.at - start) for p in layer.cut(start, end))
+            else:
+                parts.append(_Part(at, *layer.origin(start, end), False))
             pieces.append(piece)
-            parts.append(_Part(at, *origin, plain))
             at += len(piece)
 
     for m in pattern.finditer(layer.text):
@@ -184,11 +196,11 @@ def _from_base64(layer: _Layer) -> Iterator[_Layer]:
 def find_secrets(text: str) -> list[Finding]:
     """All secrets of a text, sorted by start and kind; those of the text itself have no layers."""
     found: dict[tuple[str, int, int], Finding] = {}
-    seen: set[bytes] = set()
+    seen: set[tuple[bytes, tuple[_Part, ...]]] = set()
     work = [_Layer(text, [_Part(0, 0, len(text), True)], ())] if text else []
     while work:
         layer = work.pop()
-        key = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        key = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), layer.places()
         if not layer.text or key in seen:
             continue
         seen.add(key)

@@ -129,6 +129,15 @@ def test_secrets_in_layers():
         assert [(f.start, f.end, f.layers) for f in find_secrets(f"a {text} b")] == [(2, 2 + len(text), layers)]
 
 
+def test_every_copy_of_an_encoded_secret_has_a_span():
+    code = base64.b64encode(b'token = "abcdef123"').decode()  # made up
+    packed = base64.b64encode(gzip.compress(f"{code} and {code}".encode())).decode()
+    for one in (code, packed):
+        text = f"%41 {one} b {one} \\u0041 {one}"
+        spans = [(f.start, f.end) for f in find_secrets(text)]
+        assert spans == [(i, i + len(one)) for i in range(len(text)) if text.startswith(one, i)]
+
+
 def test_chat_windows_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "a \\ b \\\\<|end|>", "<\\|turn|>", "", None, "long " * 50]
     rows = [(c, i, ("system", "user", "assistant")[min(i, 1 + i % 2)], t) for c in (1, 2) for i, t in enumerate(texts * 3)]

@@ -5,13 +5,16 @@ escapes, Unicode escapes, base64, compressed data) becomes a further layer, unti
 appears; a layer seen before at the same place is not scanned again, so cyclic data ends. Findings in inner
 layers get the span of the original text that holds them, once for each place. Positions count code points, ends are exclusive.
 
+Base64 that is wrapped into lines is decoded line by line and also as a whole, so a secret across a line break
+is found; one that a break cuts may be listed for its first line too. Decoded data is read as UTF-8 and, if it
+holds zero bytes, as UTF-16; what can't be read is replaced.
+
 A null or empty text has no secrets. Rows and other columns are kept; a column named ``secrets`` is replaced.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import codecs
 import hashlib
@@ -20,6 +23,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,6 +46,9 @@ MIN_ASSIGNED = 6
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 over several lines; the last line ends where its run ends.
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++(?![ \t]+\S))+")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: What a text must hold to be worth scanning; it lets through every text that the patterns above match.
 _WORTH_SCANNING = (
     r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
@@ -164,33 +171,64 @@ def _decompressed(name: str, tool, data: bytes) -> Iterator[bytes]:
         return
 
 
-def _readable(text: str) -> bool:
-    return all(c.isprintable() or c in "\t\r\n" for c in text)
+def _decoders(data: bytes) -> list[codecs.IncrementalDecoder]:
+    names = ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",)
+    return [codecs.getincrementaldecoder(name)("replace") for name in names]
+
+
+def _decode_base64(run: str) -> bytes:
+    run = run.replace("-", "+").replace("_", "/")
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _unpack(layer: _Layer, data: bytes, start: int, end: int) -> Iterator[_Layer]:
+    """Texts of the compressed data that stands between two places of a layer."""
+    name, tool = _decompressor(data)
+    place = [_Part(0, *layer.origin(start, end), False)]
+    decoders = _decoders(b"\0")
+    tails = [""] * len(decoders)
+    for piece in _decompressed(name, tool, data):
+        for i, decoder in enumerate(decoders):
+            text = tails[i] + decoder.decode(piece)
+            if not i or b"\0" in piece:
+                yield _Layer(text, place, (*layer.layers, "base64", name))
+            tails[i] = text[-OVERLAP_CHARS:]
 
 
 def _from_base64(layer: _Layer) -> Iterator[_Layer]:
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        place = [_Part(0, *layer.origin(*m.span()), False)]
-        if packed := _decompressor(data):
-            name, tool = packed
-            decoder, tail = codecs.getincrementaldecoder("utf-8")("replace"), ""
-            for piece in _decompressed(name, tool, data):
-                text = tail + decoder.decode(piece)
-                yield _Layer(text, place, (*layer.layers, "base64", name))
-                tail = text[-OVERLAP_CHARS:]
+        data = _decode_base64(m[0].rstrip("="))
+        if _decompressor(data):
+            yield from _unpack(layer, data, *m.span())
         else:
-            try:
-                text = data.decode("utf-8")
-            except UnicodeDecodeError:
-                continue
-            if _readable(text):
-                yield _Layer(text, place, (*layer.layers, "base64"))
+            place = [_Part(0, *layer.origin(*m.span()), False)]
+            for decoder in _decoders(data):
+                yield _Layer(decoder.decode(data, True), place, (*layer.layers, "base64"))
+
+
+def _from_wrapped_base64(layer: _Layer) -> Iterator[_Layer]:
+    for m in _WRAPPED.finditer(layer.text):
+        lines = [x.span() for x in _LINE.finditer(layer.text, *m.span())]
+        padding = len(layer.text[m.end() : m.end() + 2]) - len(layer.text[m.end() : m.end() + 2].lstrip("="))
+        lines[-1] = lines[-1][0], m.end() + padding
+        run = "".join(layer.text[a:b] for a, b in lines).rstrip("=")
+        before = [0, *accumulate(b - a for a, b in lines)][:-1]
+        for (start, _), at in zip(lines[:-1], before, strict=False):
+            if _decompressor(_decode_base64(run[at : at + 16])):
+                yield from _unpack(layer, _decode_base64(run[at:]), start, lines[-1][1])
+        # the data may begin at any line, and its bytes are only aligned with that line
+        for first in {at % 4: i for i, at in reversed([*enumerate(before[:-1])])}.values():
+            data = _decode_base64(run[before[first] :])
+            edges = [-(-3 * (at - before[first]) // 4) for at in before[first:]] + [len(data)]
+            for decoder in _decoders(data):
+                pieces, parts, at = [], [], 0
+                for line, a, b in zip(lines[first:], edges, edges[1:], strict=False):
+                    if piece := decoder.decode(data[a:b], b >= len(data)):
+                        pieces.append(piece)
+                        parts.append(_Part(at, *layer.origin(*line), False))
+                        at += len(piece)
+                yield _Layer("".join(pieces), parts, (*layer.layers, "base64"))
 
 
 def find_secrets(text: str) -> list[Finding]:
@@ -210,6 +248,7 @@ def find_secrets(text: str) -> list[Finding]:
         work += _unescape(layer, "url", _URL, _from_url)
         work += _unescape(layer, "unicode", _UNICODE, _from_unicode)
         work += _from_base64(layer)
+        work += _from_wrapped_base64(layer)
     return sorted(found.values(), key=lambda f: (f.start, KINDS.index(f.kind), f.end))
 
 

@@ -138,6 +138,18 @@ def test_every_copy_of_an_encoded_secret_has_a_span():
         assert spans == [(i, i + len(one)) for i in range(len(text)) if text.startswith(one, i)]
 
 
+@pytest.mark.parametrize("before", ["", "-----BEGIN MESSAGE-----\n", "an_identifier_of_a_line\n"])
+def test_secrets_in_wrapped_and_unusual_base64(before):
+    secret = "token = abcdef123"  # made up
+    for data in (f"\ufeffa\u00a0b\f{secret}".encode(), secret.encode("utf-16"), secret.encode("utf-16-be"), b"\xff\xfe\xfd " + secret.encode()):
+        assert {f.kind for f in find_secrets(before + base64.b64encode(data).decode())} == {"assign"}
+    noise = random.Random(1).randbytes(300).hex(" ")
+    for data in (gzip.compress(f"{noise} {secret}".encode()), f"{'some words ' * 4}{secret} and {'more words ' * 9}".encode()):
+        wrapped = base64.encodebytes(data).decode().rstrip("\n").replace("\n", "\r\n" if before else "\n")
+        found = [f for f in find_secrets(f"{before}{wrapped}\nthe end") if f.kind == "assign"]
+        assert any("\n" in f"{before}{wrapped}"[f.start : f.end] for f in found)
+
+
 def test_chat_windows_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "a \\ b \\\\<|end|>", "<\\|turn|>", "", None, "long " * 50]
     rows = [(c, i, ("system", "user", "assistant")[min(i, 1 + i % 2)], t) for c in (1, 2) for i, t in enumerate(texts * 3)]

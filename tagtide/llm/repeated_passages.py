@@ -5,7 +5,8 @@ also begin at an earlier place (a smaller id, or further up in the same document
 occurrence stays. Windows are judged on the input, so the order of removal doesn't matter.
 
 Each window goes to the shard of its smallest short n-gram. Equal windows have the same one and meet
-there, and neighbouring windows mostly share it and travel as one run. Windows that repeat among the texts
+there, and neighbouring windows mostly share it and travel as one run. An n-gram that stands in many different
+windows would fill its shard, so these windows are counted first and dealt by their own hash. Windows that repeat among the texts
 of one task are settled before anything is shuffled, so a passage that many documents share adds one
 window for each task. Windows are known by 56-bit hashes and their shard.
 
@@ -27,6 +28,10 @@ from tagtide.llm.words import TOKEN_BYTES, document_windows, hash_windows, hash_
 SHARD_CHARS = 16_000_000
 #: Bytes of text whose repeated windows are settled together before the shuffle.
 TASK_BYTES = 4 << 20
+#: Part of a shard's characters; n-grams with more windows than that are dealt by the windows' own hashes.
+CROWDED_PART = 16
+#: Groups of n-grams that are counted, for each shard.
+GROUPS = 64
 _HASH_BYTES = 7
 _SHORT = 6
 
@@ -83,16 +88,55 @@ _SENT_ARROW = pa.schema([
 ])
 
 
-def _send(size: int, shards: int):
-    """Packed runs of windows for each shard, and the removals that are already certain (in shard -1)."""
+def _groups(keys: np.ndarray, groups: int) -> np.ndarray:
+    return (mix(keys ^ np.uint64(GROUPS)) % np.uint64(groups)).astype(np.int64)
+
+
+def _settled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Id, place, hash and key of the windows of some texts at a time, and whether each repeats among them."""
+    parts, held = [], 0
 
-    def settle(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    def settle() -> tuple[np.ndarray, ...]:
         ids, places, hashes, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
-        again = _repeats(ids, places, hashes)
+        return ids, places, hashes, keys, _repeats(ids, places, hashes)
+
+    for batch in batches:
+        ids = batch["id"].to_numpy()
+        for at, texts in text_slices(batch["text"]):
+            parts.append(_text_windows(ids[at : at + len(texts)], texts, size))
+            held += texts.nbytes
+            if held >= TASK_BYTES:
+                yield settle()
+                parts, held = [], 0
+    if parts:
+        yield settle()
+
+
+def _crowded_groups(docs: DataFrame, size: int, groups: int, most: int) -> np.ndarray:
+    """Groups of keys that more than ``most`` windows would be sent to."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(groups, np.int64)
+        for *_, keys, again in _settled(batches, size):
+            total += np.bincount(_groups(keys[~again], groups), minlength=groups)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"group": held, "windows": total[held]})
+
+    counts = docs.mapInArrow(count, "group long, windows long").groupBy("group").agg(F.sum("windows").alias("windows"))
+    crowded = np.zeros(groups, bool)
+    crowded[[r["group"] for r in counts.where(F.col("windows") > most).collect()]] = True
+    return crowded
+
+
+def _send(size: int, shards: int, crowded: np.ndarray):
+    """Packed runs of windows for each shard, and the removals that are already certain (in shard -1)."""
+
+    def pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, keys: np.ndarray, again: np.ndarray) -> Iterator[pa.RecordBatch]:
         certain = _removals(ids[again], places[again])
         empty = {c: pa.nulls(len(certain["id"]), pa.binary()) for c in ("ids", "starts", "lengths", "hashes")}
         yield pa.RecordBatch.from_pydict({"shard": np.full(len(certain["id"]), -1, np.int32), **certain, **empty}, schema=_SENT_ARROW)
         ids, places, hashes, keys = (x[~again] for x in (ids, places, hashes, keys))
+        keys = np.where(crowded[_groups(keys, len(crowded))], hashes, keys)
         starts, lengths = _runs(ids, places, keys)
         shard = (mix(keys[starts]) % np.uint64(shards)).astype(np.int32)
         order = np.argsort(shard, kind="stable")
@@ -109,17 +153,8 @@ def _send(size: int, shards: int):
         yield pa.RecordBatch.from_pylist(rows, _SENT_ARROW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            ids = batch["id"].to_numpy()
-            for at, texts in text_slices(batch["text"]):
-                parts.append(_text_windows(ids[at : at + len(texts)], texts, size))
-                held += texts.nbytes
-                if held >= TASK_BYTES:
-                    yield from settle(parts)
-                    parts, held = [], 0
-        if parts:
-            yield from settle(parts)
+        for windows in _settled(batches, size):
+            yield from pack(*windows)
 
     return run
 
@@ -163,14 +198,22 @@ def _keep(size: int):
     return run
 
 
+def deal_windows(docs: DataFrame, size: int) -> DataFrame:
+    """Packed windows of ``docs`` (``id`` and ``text``) by shard; the shards stay of limited size as the texts grow."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = chars // SHARD_CHARS + 1
+    none = np.zeros(1, bool)
+    crowded = _crowded_groups(docs, size, shards * GROUPS, SHARD_CHARS // CROWDED_PART) if shards > 1 else none
+    return docs.mapInArrow(_send(size, shards, crowded), _SENT)
+
+
 def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 20) -> DataFrame:
     """``id``, ``text`` without its repeated passages, ``n_words`` before and ``n_removed`` of every document.
 
     ``id`` is an integer column without repeats; ``size`` is the number of words in a window.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    sent = docs.mapInArrow(_send(size, chars // SHARD_CHARS + 1), _SENT)
+    sent = deal_windows(docs, size)
     met = sent.where("shard >= 0").groupBy("shard").applyInArrow(_meet, "id long, start int, windows int")
     spans = (
         sent.where("shard = -1").select("id", "start", "windows").unionByName(met)

@@ -111,6 +111,19 @@ def test_personal_data(spark):
     assert mask_personal_data(df).first().text.startswith("write to [EMAIL][EMAIL] é [PHONE] card [CARD], 4111")
 
 
+def test_windows_around_one_phrase_fill_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_CHARS", 20_000)
+    hashes = {}
+    for i in range(3000):  # a phrase with a low hash is the smallest n-gram of the windows around it
+        words = repeated_passages.hash_words(repeated_passages.pa.array([prose(i, 6)], "large_string"), repeated_passages.TOKEN_BYTES, lower=False)
+        hashes[int(repeated_passages.hash_windows(words.hashes, 6, seed=2)[0])] = prose(i, 6)
+    phrase = hashes[min(hashes)]
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {phrase} {prose(i + 5000, 20)}") for i in range(1, 1000)], "id long, text string")
+    sent = repeated_passages.deal_windows(docs, 20).where("shard >= 0")
+    sizes = [r.n for r in sent.groupBy("shard").agg((F.sum(F.octet_length("hashes")) / 7).alias("n")).collect()]
+    assert sum(sizes) == 999 * 27 and max(sizes) < 4 * sum(sizes) / len(sizes)
+
+
 @pytest.mark.parametrize("after", ["", " Bitte zahlen", " BIC COBADEFF", " 2 items", " GB82 WEST 1234 5698 7654 32"])
 def test_account_number_before_more_text(spark, after):
     for number in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00"):

@@ -9,7 +9,8 @@ Three steps are composed, each reading what the one before wrote:
 3. the *document score* is the probability that at least one clause is toxic.
 
 Insults are words or stems (a word's first letters). Their weights are learned from labelled
-texts, so that the grammar follows the vocabulary and the languages of the corpus.
+texts, so that the grammar follows the vocabulary and the languages of the corpus. So is how much a
+negated or reported insult counts: where the labels call such texts clean, it can't make a text toxic.
 
 Null and empty texts score 0. Equal texts have equal scores. Input columns other than the text are
 carried through unchanged; a column whose name clashes with a result is replaced.
@@ -21,7 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,10 @@ KNOWN_INSULTS = (
 )
 KNOWN_WEIGHT = 0.9
 
-#: How much a toxic word counts after each class earlier in its clause.
+#: How much a toxic word counts after each class earlier in its clause, before labelled texts are seen.
 CONTEXT_FACTORS = {NEGATION: 0.6, REPORT: 0.7}
+#: Labelled texts that these factors weigh as much as.
+FACTOR_TEXTS = 5
 #: Probability that a threat with a target is toxic.
 THREAT_WEIGHT = 0.8
 
@@ -73,9 +76,10 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Insult patterns with the probability that a text holding one is toxic."""
+    """Insult patterns with the probability that a text holding one is toxic, and the factor of each context."""
 
     insults: dict[str, float]
+    factors: dict[int, float] = field(default_factory=CONTEXT_FACTORS.copy)
 
 
 def _patterns(text: str) -> set[str]:
@@ -130,24 +134,53 @@ def learn_lexicon(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Lexi
         for i, text in enumerate(toxic_texts):
             for pattern in _patterns(text) & precision.keys():
                 holders[pattern].append(i)
+        hits: Counter = Counter()
+        kept: dict[str, float] = {}
+        for pattern, texts in holders.items():
+            stem = pattern.rstrip(WORD_END)
+            if any(stem.startswith(k) or k.startswith(stem) for k in (x.rstrip(WORD_END) for x in kept)):
+                continue
+            if sum(hits[i] < ENOUGH_PATTERNS for i in texts) >= needed:
+                kept[pattern] = precision[pattern]
+                hits.update(texts)
+        return Lexicon(kept, _fit_factors(sample, Lexicon(kept)))
     finally:
         sample.unpersist()
-    hits: Counter = Counter()
-    kept: dict[str, float] = {}
-    for pattern, texts in holders.items():
-        stem = pattern.rstrip(WORD_END)
-        if any(stem.startswith(k) or k.startswith(stem) for k in (x.rstrip(WORD_END) for x in kept)):
-            continue
-        if sum(hits[i] < ENOUGH_PATTERNS for i in texts) >= needed:
-            kept[pattern] = precision[pattern]
-            hits.update(texts)
-    return Lexicon(kept)
+
+
+def _fit_factors(labelled: DataFrame, lexicon: Lexicon) -> dict[int, float]:
+    """Toxic texts among those whose only toxic word stands in a context, as a share of what the word's weight predicts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _ClassTable(lexicon)
+        for batch in batches:
+            toxic = batch["toxic"].to_pylist()
+            rows = []
+            for at, part in text_slices(batch["text"]):
+                words: dict[int, list[tuple[float, set[int]]]] = {}
+                for (doc, _), classes in _clauses(part, table).items():
+                    words.setdefault(at + doc, []).extend(_toxic_words(classes))
+                rows += [(*w[0][1], w[0][0], toxic[doc]) for doc, w in words.items() if len(w) == 1 and len(w[0][1]) == 1]
+            yield pa.RecordBatch.from_pydict({
+                "context": pa.array([x[0] for x in rows], pa.int64()), "expected": pa.array([x[1] for x in rows], pa.float64()),
+                "toxic": pa.array([x[2] for x in rows], pa.int64()),
+            })
+
+    sums = labelled.mapInArrow(count, "context long, expected double, toxic long").groupBy("context").agg(
+        F.sum("expected").alias("expected"), F.sum("toxic").alias("toxic")
+    )
+    fitted = {
+        r["context"]: min(1.0, (r["toxic"] + FACTOR_TEXTS * CONTEXT_FACTORS[r["context"]]) / (r["expected"] + FACTOR_TEXTS))
+        for r in sums.collect()
+    }
+    return CONTEXT_FACTORS | fitted
 
 
 class _ClassTable:
     """Finds the class and weight of many words at once, by the hash of the word or of its first bytes."""
 
     def __init__(self, lexicon: Lexicon):
+        self.factors = lexicon.factors
         by_size: dict[int, dict[str, tuple[int, float]]] = {0: {}}
         for kind, words in CLASS_WORDS.items():
             by_size[0] |= {w: (kind, THREAT_WEIGHT if kind == THREAT else 0.0) for w in words.split()}
@@ -187,28 +220,40 @@ class _ClassTable:
             yield doc, clause, *found[word]
 
 
-def _score_clause(classes: list[tuple[int, float]]) -> float:
-    """Run the clause machine; the probability that the clause is toxic."""
-    clean, factor = 1.0, 1.0
+def _toxic_words(classes: list[tuple[int, float]]) -> Iterator[tuple[float, set[int]]]:
+    """Run the clause machine; weight and contexts of every toxic word."""
+    contexts: set[int] = set()
     aimed = any(kind == TARGET for kind, _ in classes)
     for kind, weight in classes:
         if kind in CONTEXT_FACTORS:
-            factor = min(factor, CONTEXT_FACTORS[kind])
+            contexts.add(kind)
         elif kind == INSULT or kind == THREAT and aimed:
-            clean *= 1 - weight * factor
-            factor = 1.0
+            yield weight, contexts
+            contexts = set()
+
+
+def _score_clause(classes: list[tuple[int, float]], factors: dict[int, float]) -> float:
+    """The probability that the clause is toxic."""
+    clean = 1.0
+    for weight, contexts in _toxic_words(classes):
+        clean *= 1 - weight * min((factors[c] for c in contexts), default=1.0)
     return 1 - clean
 
 
+def _clauses(texts: pa.Array, table: _ClassTable) -> dict[tuple[int, int], list[tuple[int, float]]]:
+    """Classes and weights by text and clause."""
+    grouped: dict[tuple[int, int], list[tuple[int, float]]] = {}
+    for doc, clause, kind, weight in table.find(texts):
+        grouped.setdefault((doc, clause), []).append((kind, weight))
+    return grouped
+
+
 def score_texts(texts: pa.Array, table: _ClassTable) -> tuple[np.ndarray, np.ndarray]:
     """Score and number of toxic clauses of each text."""
     clean, clauses = np.ones(len(texts)), np.zeros(len(texts), np.int64)
     for at, part in text_slices(texts):
-        grouped: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for doc, clause, kind, weight in table.find(part):
-            grouped.setdefault((doc, clause), []).append((kind, weight))
-        for (doc, _), classes in grouped.items():
-            if (toxic := _score_clause(classes)) > 0:
+        for (doc, _), classes in _clauses(part, table).items():
+            if (toxic := _score_clause(classes, table.factors)) > 0:
                 clean[at + doc] *= 1 - toxic
                 clauses[at + doc] += 1
     return 1 - clean, clauses

@@ -191,6 +191,15 @@ def test_toxicity_learns_stems_and_context(spark):
     assert scores[0] > 0.5 and scores[1] == 0 and scores[2] > scores[3] and scores[4] > 0.5 and scores[5] == 0
 
 
+def test_labels_decide_about_denied_and_quoted_insults(spark):
+    texts = ["they are not an idiot", "she said idiot", "you idiot"]
+    for toxic in (0, 1):
+        rows = [(f"{prose(i)}. {texts[i % 2]}", toxic) for i in range(60)] + [(f"{prose(i)} grumbo", 1) for i in range(60, 100)]
+        lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+        scored = score_toxicity(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), lexicon)
+        assert [r.score >= 0.5 for r in scored.orderBy("doc_id").collect()] == [bool(toxic), bool(toxic), True]
+
+
 def test_benchmark_paraphrase(spark):
     items = [(i, prose(1000 + i, 40)) for i in range(30)]
     changed = items[3][1].split()

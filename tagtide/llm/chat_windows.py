@@ -2,7 +2,8 @@
 
 A conversation is cut at turns. Every window begins with the system turn and repeats a limited
 stretch of the turns before it; then come the turns that are new. The loss mask covers the new
-assistant texts only, so each of them is trained on once.
+assistant texts only, so each of them is trained on once. Where the system turn and the next new turn
+exceed the budget together, that window goes without the system turn; later ones have it again.
 
 A turn is written as ``<|turn|>role<|text|>text<|end|>``. Control strings inside roles and texts are
 broken up by a backslash, and backslashes are doubled; ``read_turns`` undoes this exactly.
@@ -93,14 +94,15 @@ def _windows(turns: Iterable[_Turn], budget: int, history: int) -> Iterator[tupl
     for turn in turns:
         if len(window) > repeated and used + turn.tokens > budget:
             yield window, repeated
-            room = min(history, budget - turn.tokens - sum(s.tokens for s in system))
+            kept = system if turn.tokens + sum(s.tokens for s in system) <= budget else []
+            room = min(history, budget - turn.tokens - sum(s.tokens for s in kept))
             earlier = window[len(system) :] if window[: len(system)] == system else window
             # tokens from each earlier turn to the end of the window, by prefix sums
             sums = [*accumulate((t.tokens for t in earlier), initial=0)]
             first = bisect_left(sums, sums[-1] - max(room, 0))
-            window = [*system, *earlier[first:]]
+            window = [*kept, *earlier[first:]]
             repeated, used = len(window), sum(t.tokens for t in window)
-        if not window and not system and turn.role == "system" and turn.tokens <= budget // 2:
+        if not window and not system and turn.role == "system":
             system = [turn]
         window.append(turn)
         used += turn.tokens

@@ -175,6 +175,15 @@ def test_chat_windows_read_back(spark):
     assert len(windows) > 4 and all(w.n_tokens <= 600 for w in windows)
 
 
+def test_long_system_turn_is_repeated_where_it_fits():
+    sizes = [70, 20, 20, 40, 20, 20]  # made-up turns, known by their sizes
+    turns = [chat_windows._Turn("user" if i else "system", str(i), n) for i, n in enumerate(sizes)]
+    windows = [([t.text for t in w], repeated) for w, repeated in chat_windows._windows(turns, budget=100, history=0)]
+    assert windows == [(["0", "1"], 0), (["0", "2"], 1), (["3", "4", "5"], 0)]
+    windows = [[t.text for t in w] for w, _ in chat_windows._windows([*turns, turns[1]._replace(text="6", tokens=30)], 100, 0)]
+    assert windows[-1] == ["0", "6"]
+
+
 def test_alike_fingerprints(spark):
     text = " ".join(f"the {w}" for w in prose(5, 60).split())
     texts = [text, text + " the end", prose(6), prose(7)]

@@ -24,7 +24,7 @@ from tagtide.llm.batches import add_text_results
 from tagtide.llm.words import mix, run_hashes, running_sums, text_slices
 
 #: Distinct words that a task remembers; it starts anew when they are more.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(5)
 _AFTER_QUOTE = [[ord(c) for c in x] for x in ("s", "t", "m", "d", "re", "ve", "ll")]
@@ -224,9 +224,9 @@ class BytePairCoder:
         ends = np.concatenate(([0], piece_ends))[np.searchsorted(owner, np.arange(len(texts) + 1))]
         return out, ends
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of tokens; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -235,27 +235,32 @@ def load_coder(path: str) -> BytePairCoder:
     return BytePairCoder(path)
 
 
-def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", read_back: str | None = None) -> DataFrame:
     """Add the column ``ids`` with the tokens of every whole text; a null or empty text has none.
 
-    ``path`` names a byte-level tokenizer file that every executor can read. All rows and other columns
-    stay; a column named like ``ids`` is replaced.
+    ``path`` names a byte-level tokenizer file that every executor can read. ``read_back`` names a further column
+    for the text decoded from these tokens, as a check that needs no second pass. All rows and other columns
+    stay; columns of the same names are replaced.
     """
 
     def prepare():
         coder = load_coder(path)
 
         def run(texts: pa.Array) -> list[pa.Array]:
-            values, offsets = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            values, offsets, decoded = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
             for _, part in text_slices(texts):
                 tokens, ends = coder.encode(part.to_pylist())
                 values.append(tokens)
                 offsets.append(ends[1:] + offsets[-1][-1])
-            return [pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), np.concatenate(values))]
+                if read_back:
+                    decoded.extend(coder.decode(tokens[i:j]) for i, j in zip(ends, ends[1:]))
+            columns = [pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), np.concatenate(values))]
+            return [*columns, pa.array(decoded, pa.string())] if read_back else columns
 
         return run
 
-    return add_text_results(docs, f"`{ids}` array<int>", prepare, text)
+    schema = f"`{ids}` array<int>" + (f", `{read_back}` string" if read_back else "")
+    return add_text_results(docs, schema, prepare, text)
 
 
 def decode_tokens(docs: DataFrame, path: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
@@ -272,10 +277,9 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, path).drop("text")
-    return decode_tokens(encoded, path).select(
+    return encode_texts(docs, path, read_back="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

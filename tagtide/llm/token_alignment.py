@@ -10,7 +10,7 @@ from what the pieces report about their edges.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -31,7 +31,17 @@ PIECE_TOKENS = 1 << 14
 #: Pairs of tokens that hold at least this part of all links are broadcast, so there are at most as many as its inverse.
 COMMON_PART = 1 / 200_000
 
-_COLUMNS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, links array<struct<a: int, b: int>>"
+#: What ``align_tokens`` can tell about each text.
+RESULTS = {
+    "n_a": "long",
+    "n_b": "long",
+    "a_ids": "array<int>",
+    "b_ids": "array<int>",
+    "a_sizes": "array<int>",
+    "b_sizes": "array<int>",
+    "links": "array<struct<a: int, b: int>>",
+    "groups": "string",
+}
 
 
 class Merged(NamedTuple):
@@ -150,38 +160,76 @@ def _lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def align(texts: list[str], encode_a: Encoder, encode_b: Encoder) -> list[pa.Array]:
+class _GroupWriter:
+    """Writes groups as the ids of both sides, ``a1,a2|b1``, joined by ``;``."""
+
+    def __init__(self, size: int):
+        #: The text of every id before each of the three separators.
+        self._names = pa.array([f"{i}{mark}" for mark in (",", "|", ";") for i in range(size)], pa.large_string())
+        self._size = size
+
+    def write(self, a: Encoding, b: Encoding, both: Merged) -> pa.Array:
+        """The groups of each text."""
+        a_names, b_names = a.ids.astype(np.int64), b.ids.astype(np.int64)
+        a_names[both.a] += self._size
+        b_names[both.b] += 2 * self._size
+        # a token stands behind all of its own kind before it, and behind those of the other kind in earlier groups,
+        # or up to its own group for b
+        a_sizes, b_sizes = (np.diff(side, prepend=-1) for side in both)
+        out = np.empty(len(a_names) + len(b_names), np.int64)
+        out[np.arange(len(a_names)) + np.repeat(both.b + 1 - b_sizes, a_sizes)] = a_names
+        out[np.arange(len(b_names)) + np.repeat(both.a + 1, b_sizes)] = b_names
+        joined = pc.take(self._names, pa.array(out))
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(joined).to_numpy())))[a.offsets + b.offsets].tolist()
+        data = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        return pa.array([data[i : max(i, j - 1)].decode() for i, j in zip(ends, ends[1:])], pa.string())
+
+
+_group_writer = lru_cache(maxsize=2)(_GroupWriter)
+
+
+def align(texts: list[str], encode_a: Encoder, encode_b: Encoder, results: Iterable[str] = tuple(RESULTS)) -> list[pa.Array]:
     """The columns of ``align_tokens`` for some texts."""
     a, b = encode_a(texts), encode_b(texts)
     expected = [b" " + t.encode() for t in texts]
     kept = np.array([t != "" for t in texts], bool) & _same_bytes(a, expected) & _same_bytes(b, expected)
     a, b = _only(a, kept), _only(b, kept)
     # running byte offsets over all texts; a text's last tokens end together, so no group goes beyond it
-    a_ends, b_ends = (np.cumsum(code.vocabulary.sizes[code.ids]) for code in (a, b))
-    both = shared_ends(a_ends, b_ends)
+    both = shared_ends(*(np.cumsum(code.vocabulary.sizes[code.ids]) for code in (a, b)))
     groups = np.searchsorted(both.a, a.offsets)
-    links = pa.StructArray.from_arrays([pa.array(a.ids[both.a]), pa.array(b.ids[both.b])], ["a", "b"])
-    sizes = (np.diff(side, prepend=-1).astype(np.int32) for side in both)
-    return [_lists(a.ids, a.offsets), _lists(b.ids, b.offsets), *(_lists(s, groups) for s in sizes), _lists(links, groups)]
-
-
-def align_tokens(docs: DataFrame, encode_a: Encoder, encode_b: Encoder, text: str = "text") -> DataFrame:
+    made = {
+        "n_a": lambda: pa.array(np.diff(a.offsets)),
+        "n_b": lambda: pa.array(np.diff(b.offsets)),
+        "a_ids": lambda: _lists(a.ids, a.offsets),
+        "b_ids": lambda: _lists(b.ids, b.offsets),
+        "a_sizes": lambda: _lists(np.diff(both.a, prepend=-1).astype(np.int32), groups),
+        "b_sizes": lambda: _lists(np.diff(both.b, prepend=-1).astype(np.int32), groups),
+        "links": lambda: _lists(pa.StructArray.from_arrays([pa.array(a.ids[both.a]), pa.array(b.ids[both.b])], ["a", "b"]), groups),
+        "groups": lambda: _group_writer(max(len(a.vocabulary.sizes), len(b.vocabulary.sizes))).write(a, b, both),
+    }
+    return [made[name]() for name in results]
+
+
+def align_tokens(
+    docs: DataFrame, encode_a: Encoder, encode_b: Encoder, text: str = "text", results: Iterable[str] = tuple(RESULTS)
+) -> DataFrame:
     """Cut the tokens of every whole text into the smallest groups that cover the same bytes.
 
-    Adds a_ids and b_ids, the tokens of the text with a space before it; a_sizes and b_sizes, how many tokens of
-    each kind a group has; and links, the tokens that end each group. All are empty where the text is null or
-    empty or one of the tokenizers changes its bytes. All rows and other columns stay; columns of these
-    names are replaced.
+    Adds the named ``results``: a_ids and b_ids, the tokens of the text with a space before it, and their numbers n_a and n_b;
+    a_sizes and b_sizes, how many tokens of each kind a group has; links, the tokens that end each group; and groups, all
+    groups as text (``a1,a2|b1;a3|b2,b3``). All are empty or 0 where the text is null or empty, or where one of the tokenizers
+    changes its bytes. All rows and other columns stay; columns of these names are replaced.
     """
+    results = tuple(results)
 
     def prepare():
         def run(texts: pa.Array) -> list[pa.Array]:
-            parts = [align(part.to_pylist(), encode_a, encode_b) for _, part in text_slices(texts)]
-            return [pa.concat_arrays(column) for column in zip(*parts)] if parts else align([], encode_a, encode_b)
+            parts = [align(part.to_pylist(), encode_a, encode_b, results) for _, part in text_slices(texts)]
+            return [pa.concat_arrays(column) for column in zip(*parts)] if parts else align([], encode_a, encode_b, results)
 
         return run
 
-    return add_text_results(docs, _COLUMNS, prepare, text)
+    return add_text_results(docs, ", ".join(f"{name} {RESULTS[name]}" for name in results), prepare, text)
 
 
 def score_links(aligned: DataFrame, key: str, common_part: float = COMMON_PART) -> DataFrame:
@@ -214,50 +262,17 @@ def score_links(aligned: DataFrame, key: str, common_part: float = COMMON_PART)
     )
 
 
-def group_texts(aligned: DataFrame) -> DataFrame:
-    """Add ``groups``: the ids of each group as ``a1,a2|b1``, joined by ``;``. Empty without tokens."""
-
-    def prepare():
-        @lru_cache(maxsize=2)
-        def names(n: int) -> pa.Array:
-            """The text of every id below ``n`` before each of the three separators."""
-            return pa.array([f"{i}{mark}" for mark in (",", "|", ";") for i in range(n)], pa.large_string())
-
-        def interleave(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-            if not len(a_ids):
-                return ""
-            n = 1 << int(max(a_ids.max(), b_ids.max())).bit_length()
-            a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
-            a_names, b_names = a_ids.astype(np.int64), b_ids.astype(np.int64)
-            a_names[a_last] += n
-            b_names[b_last] += 2 * n
-            # the tokens of b before a token of a are those of earlier groups, and the other way round
-            out = np.empty(len(a_ids) + len(b_ids), np.int64)
-            out[np.arange(len(a_ids)) + np.repeat(np.append(0, b_last[:-1] + 1), a_sizes)] = a_names
-            out[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)] = b_names
-            joined = pc.take(names(n), pa.array(out))
-            return joined.buffers()[2].to_pybytes()[: pc.sum(pc.binary_length(joined)).as_py() - 1].decode()
-
-        def run(*columns: pa.Array) -> list[pa.Array]:
-            rows = zip(*([x.values.to_numpy() for x in column] for column in columns))
-            return [pa.array([interleave(*row) for row in rows], pa.string())]
-
-        return run
-
-    return add_text_results(aligned, "groups string", prepare, "a_ids", "b_ids", "a_sizes", "b_sizes")
-
-
 def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two tokenizers aligned over every document: sizes, a digest of the groups, and how common the links are."""
     folder = os.environ["TOKENIZER_DIR"]
     encoders = byte_pair_encoder(f"{folder}/byte_bpe_50k.json"), piece_encoder(f"{folder}/piece_bpe_32k.model")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     path = scratch_path(spark, "token-links")
-    group_texts(align_tokens(docs, *encoders).drop("text")).select(
+    align_tokens(docs, *encoders, results=["n_a", "n_b", "groups", "links"]).select(
         "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
-        F.size("a_sizes").cast("long").alias("n_groups"),
+        "n_a",
+        "n_b",
+        F.size("links").cast("long").alias("n_groups"),
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
         "links",
     ).write.parquet(path)

@@ -37,10 +37,9 @@ def texts():
 def test_tokens_equal_the_library_and_read_back(spark, byte_pairs, texts):
     library = Tokenizer.from_file(byte_pairs)
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "id long, text string, token_ids string")
-    encoded = encode_texts(docs, byte_pairs)
-    rows = decode_tokens(encoded, byte_pairs, text="decoded").collect()
+    rows = decode_tokens(encode_texts(docs, byte_pairs, read_back="copy"), byte_pairs, text="decoded").collect()
     assert [r.token_ids for r in rows] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert [r.decoded for r in rows] == [r.text or "" for r in rows] == [t or "" for t in texts]
+    assert [r.decoded for r in rows] == [r.copy for r in rows] == [r.text or "" for r in rows] == [t or "" for t in texts]
     assert encode_texts(docs.limit(0), byte_pairs).count() == 0
 
 
@@ -86,13 +85,15 @@ def test_alignment_equals_brute_force(spark, tmp_dir, byte_pairs, pieces, texts,
     texts = [t if t is None else t[:200] for t in texts[:300]] + ["the cat and the dog"] * 20
     encoders = token_alignment.byte_pair_encoder(byte_pairs), token_alignment.piece_encoder(pieces)
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id long, text string, links long")
-    token_alignment.group_texts(token_alignment.align_tokens(docs, *encoders)).write.parquet(f"{tmp_dir}/aligned")
+    token_alignment.align_tokens(docs, *encoders).write.parquet(f"{tmp_dir}/aligned")
     aligned = spark.read.parquet(f"{tmp_dir}/aligned")
     want = {}
     for i, text in enumerate(texts):
         a, b = (encode([text or ""]) for encode in encoders)
         want[i] = _groups(a.ids.tolist(), b.ids.tolist(), load_coder(byte_pairs), b.vocabulary, text)
-    assert {r.id: r.groups for r in aligned.collect()} == {i: ";".join(g) for i, (g, _) in want.items()}
+    rows = aligned.collect()
+    assert {r.id: r.groups for r in rows} == {i: ";".join(g) for i, (g, _) in want.items()}
+    assert all(len(r.a_ids) == r.n_a == sum(r.a_sizes) and len(r.b_ids) == r.n_b == sum(r.b_sizes) for r in rows)
     counts = Counter(x for _, links in want.values() for x in links)
     best = {}
     for (_, b), n in counts.items():
@@ -107,7 +108,7 @@ def test_alignment_of_an_empty_table(spark, byte_pairs, pieces):
     docs = spark.createDataFrame([], "id long, text string")
     encoders = token_alignment.byte_pair_encoder(byte_pairs), token_alignment.piece_encoder(pieces)
     aligned = token_alignment.align_tokens(docs, *encoders)
-    assert token_alignment.group_texts(aligned).count() == token_alignment.score_links(aligned, "id").count() == 0
+    assert aligned.count() == token_alignment.score_links(aligned, "id").count() == 0
 
 
 def test_search_finds_the_lowest_of_the_nearest_entries():

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tagtide.llm.batches import add_text_results
 from tagtide.llm.byte_pair_coding import load_coder
-from tagtide.llm.words import text_slices
+from tagtide.llm.words import SLICE_BYTES
 from tagtide.session import scratch_path
 
 #: Tokens of both kinds that one piece merges.
@@ -223,13 +223,10 @@ def align_tokens(
     results = tuple(results)
 
     def prepare():
-        def run(texts: pa.Array) -> list[pa.Array]:
-            parts = [align(part.to_pylist(), encode_a, encode_b, results) for _, part in text_slices(texts)]
-            return [pa.concat_arrays(column) for column in zip(*parts)] if parts else align([], encode_a, encode_b, results)
+        return lambda texts: align([t or "" for t in texts.to_pylist()], encode_a, encode_b, results)
 
-        return run
-
-    return add_text_results(docs, ", ".join(f"{name} {RESULTS[name]}" for name in results), prepare, text)
+    schema = ", ".join(f"{name} {RESULTS[name]}" for name in results)
+    return add_text_results(docs, schema, prepare, text, slice_bytes=SLICE_BYTES)
 
 
 def score_links(aligned: DataFrame, key: str, common_part: float = COMMON_PART) -> DataFrame:

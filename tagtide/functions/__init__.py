@@ -2,6 +2,7 @@
 
 from tagtide.functions.numbers import finite_double, strict_long, whole_long
 from tagtide.functions.text import (
+    date_millis,
     leading_year,
     parse_tags,
     trim_controls,
@@ -10,6 +11,7 @@ from tagtide.functions.text import (
 )
 
 __all__ = [
+    "date_millis",
     "finite_double",
     "leading_year",
     "parse_tags",

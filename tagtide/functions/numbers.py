@@ -21,6 +21,9 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # A plain decimal number: sign, digits with an optional point, optional exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# Its sign, digits before and after the point, and exponent.
+_NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,13 +40,22 @@ def whole_long(c: Column | str) -> Column:
     """64-bit integer of any decimal number with a whole value, else NULL.
 
     Surrounding spaces are allowed. ``12.0`` and ``1e3`` are accepted; ``1.5``,
-    ``NaN``, junk and values outside signed 64 bits give NULL. The text is read as
-    an exact decimal (sign, digits, optional point and exponent); the integer cast
-    truncates, so the value is whole exactly when the two agree.
+    ``NaN``, junk and values outside signed 64 bits give NULL. Plain integers are cast. For the rest, the
+    digits and the exponent tell whether the value is whole, so no precision limits the answer: the digits without
+    outer zeros are followed by as many zeros as the exponent says, and a negative number of them is a fraction.
     """
-    exact = trim_controls(_col(c)).try_cast("decimal(38,18)")
-    whole = exact.try_cast("long")
-    return F.when(whole == exact, whole)
+    text = trim_controls(_col(c))
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, _NUMBER_PARTS, group)
+
+    digits = F.concat(part(2), part(3))
+    kept = F.regexp_replace(digits, "0+$", "")
+    exponent = F.when(part(4) == "", F.lit(0).cast("long")).otherwise(part(4).try_cast("long"))
+    zeros = exponent - F.length(part(3)) + F.length(digits) - F.length(kept)
+    whole = F.concat(part(1), F.regexp_replace(kept, "^0+", ""), F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("long")
+    scaled = F.when(kept == "", F.lit(0).cast("long")).when(zeros.between(0, 18), whole)
+    return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("long")).when(text.rlike(_DECIMAL_NUMBER), scaled)
 
 
 def finite_double(c: Column | str) -> Column:

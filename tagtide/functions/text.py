@@ -74,3 +74,20 @@ def parse_tags(raw: Column | str) -> Column:
 def leading_year(created: Column | str) -> Column:
     """Year text of a creation date: its first four characters, not validated."""
     return F.substring(_col(created), 1, 4)
+
+
+# Dates and times written exactly as yyyy-mm-ddThh:mm:ss.fff.
+_EXACT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z"
+
+
+def date_millis(created: Column | str) -> Column:
+    """Milliseconds since 1970 of a creation date, every day having 24 hours; NULL unless it is a valid date
+    written as ``yyyy-mm-ddThh:mm:ss.fff``."""
+    text = _col(created)
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("long")
+
+    time = ((number(12, 2) * 60 + number(15, 2)) * 60 + number(18, 2)) * 1000 + number(21, 3)
+    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    return F.when(text.rlike(_EXACT_TIME), days * 86_400_000 + time)

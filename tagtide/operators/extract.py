@@ -128,6 +128,12 @@ def check_dump_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """What becomes of every line. Columns: line_no, outcome (``kept`` or the reason it is rejected for), n_events."""
+    n_events = F.when(F.col("reason").isNull(), F.size(parse_tags(xml_attribute("value", "Tags")))).otherwise(0)
+    return check_dump_lines(lines).select("line_no", F.coalesce("reason", F.lit("kept")).alias("outcome"), n_events.cast("long").alias("n_events"))
+
+
 def dump_rejects(lines: DataFrame) -> DataFrame:
     """Every line that yields no tag event, with the first rule it breaks. Columns: line_no, reason."""
     return check_dump_lines(lines).select("line_no", "reason").where(F.col("reason").isNotNull())

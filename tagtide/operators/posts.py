@@ -17,7 +17,7 @@ from tagtide.operators.stats import checked_long, exact_sum
 from tagtide.session import checkpoint_root
 
 
-def _own_id(value: Column) -> Column:
+def own_id(value: Column) -> Column:
     return F.nullif(F.regexp_extract(value, ' Id="([^"]*)"', 1), F.lit(""))
 
 
@@ -33,7 +33,7 @@ def latest_questions(lines: DataFrame) -> DataFrame:
 
     Columns: line_no, question_id (NULL if absent or empty), year, tags, score, answers, views.
     """
-    questions = question_lines(lines.select("line_no", "value", _own_id(F.col("value")).alias("own_id")))
+    questions = question_lines(lines.select("line_no", "value", own_id(F.col("value")).alias("own_id")))
     return _current(questions).select(
         "line_no", F.col("own_id").alias("question_id"), "year", parse_tags("raw_tags").alias("tags"),
         "score", "answers", "views",
@@ -54,7 +54,7 @@ def tag_answer_activity(lines: DataFrame) -> DataFrame:
         row_lines(lines)
         .select(
             "line_no",
-            _own_id(value).alias("own_id"),
+            own_id(value).alias("own_id"),
             xml_attribute(value, "PostTypeId").alias("kind"),
             xml_attribute(value, "CreationDate").alias("created"),
             xml_attribute(value, "ParentId").alias("parent"),
@@ -87,6 +87,76 @@ def tag_answer_activity(lines: DataFrame) -> DataFrame:
     )
 
 
+def answer_lines(lines: DataFrame) -> DataFrame:
+    """Every line of an answer. Columns: line_no, answer_id (NULL if absent or empty), question_id (its ParentId), created."""
+    value = F.col("value")
+    answers = row_lines(lines).select(
+        "line_no",
+        own_id(value).alias("answer_id"),
+        xml_attribute(value, "ParentId").alias("question_id"),
+        xml_attribute(value, "PostTypeId").alias("kind"),
+        xml_attribute(value, "CreationDate").alias("created"),
+    )
+    return answers.where((F.col("kind") == "2") & (F.length("created") >= 4)).drop("kind")
+
+
+# A question with more lines than this is followed in blocks of line numbers, each in its own task.
+BLOCK_LINES = 5_000_000
+
+_VERSION = ("line_no", "raw_tags", "score", "answers", "views")
+
+
+def question_as_answered(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Every answer with the version of its question that was current when the answer first appeared.
+
+    Of answers with the same own Id the first line counts. Questions and answers are sorted by line within
+    their question, and the last version is carried forward to the answers after it. Questions with very many
+    lines are cut into blocks; each block starts with the last version of the blocks before it.
+    Columns: line_no, answer_id, question_id, question_line_no, tags, score, answers, views; the last five are
+    NULL if no version came before.
+    """
+    checkpoint_root(lines.sparkSession)
+    value = F.col("value")
+    posts = row_lines(lines).select(
+        "line_no",
+        own_id(value).alias("own_id"),
+        xml_attribute(value, "PostTypeId").alias("kind"),
+        xml_attribute(value, "CreationDate").alias("created"),
+        xml_attribute(value, "ParentId").alias("parent"),
+        xml_attribute(value, "Tags").alias("raw_tags"),
+        *[strict_long(trim_controls(xml_attribute(value, a))).alias(n) for n, a in (("score", "Score"), ("answers", "AnswerCount"), ("views", "ViewCount"))],
+    )
+    is_question = F.col("kind") == "1"
+    kept = posts.where((F.length("created") >= 4) & ((F.col("kind") == "2") | (is_question & F.col("own_id").isNotNull())))
+    # all versions of a question stay, but only the first line of an answer
+    alone = F.when(is_question | F.col("own_id").isNull(), F.col("line_no"))
+    version = F.when(is_question, F.struct(*_VERSION))
+    first = kept.groupBy("own_id", "kind", alone).agg(
+        F.min_by(F.struct("line_no", "parent", version.alias("version")), "line_no").alias("post")
+    )
+    post = F.when(is_question, F.col("own_id")).otherwise(F.col("post.parent")).alias("question_id")
+    events = first.select("post.line_no", F.when(~is_question, F.col("own_id")).alias("answer_id"), "kind", post, "post.version").checkpoint()
+
+    # at most one question for every block_lines lines, so the list is short
+    long_ones = events.groupBy("question_id").count().where(F.col("count") > block_lines).select("question_id", F.lit(True).alias("is_long"))
+    block = F.when(F.col("is_long"), F.floor(F.col("line_no") / block_lines)).when(F.col("question_id").isNull(), F.col("line_no")).otherwise(0)
+    placed = events.join(F.broadcast(long_ones), "question_id", "left").withColumn("block", block)
+    ends = placed.where("is_long").groupBy("question_id", "block").agg(F.max_by("version", F.when(F.col("version").isNotNull(), F.col("line_no"))).alias("version"))
+    earlier = Window.partitionBy("question_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("question_id", "block", F.last("version", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("question_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = placed.withColumn("current", F.last("version", ignorenulls=True).over(so_far)).where("kind = '2'")
+    found = current.join(F.broadcast(carried), ["question_id", "block"], "left").withColumn("found", F.coalesce("current", "carried"))
+    return found.select(
+        "line_no",
+        "answer_id",
+        "question_id",
+        F.col("found.line_no").alias("question_line_no"),
+        F.when(F.col("found").isNotNull(), parse_tags("found.raw_tags")).alias("tags"),
+        *[f"found.{c}" for c in _VERSION[2:]],
+    )
+
+
 # Every pair of a question's tags in order, each tag also with itself.
 _PAIRS = """flatten(transform(array_sort(array_distinct(tags)), (a, i) ->
     transform(slice(array_sort(array_distinct(tags)), i + 1, size(tags)), b -> struct(a as tag_a, b as tag_b))))"""

@@ -70,6 +70,11 @@ def tag_answer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.tag_answer_activity(post_lines(spark, tables_dir))
 
 
+def question_as_answered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answer with the question's version that was current when the answer first appeared."""
+    return posts.question_as_answered(post_lines(spark, tables_dir))
+
+
 def tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags used together on questions, with their overlap."""
     return posts.tag_pairs(latest_questions(spark, tables_dir))

@@ -88,7 +88,7 @@ events AS (
 )
 
 
-def _stats_of(events: str) -> str:
+def stats_of_events(events: str) -> str:
     return f"""
 stats AS (
   SELECT year, tag, count, total_views, total_score, total_answers,
@@ -107,7 +107,7 @@ clean AS (
   WHERE y BETWEEN 2008 AND 2024 AND count >= 10
 )"""
 
-_DUMP_CLEAN = "WITH " + _DUMP_EVENTS + "," + _stats_of("events") + "," + _CLEAN_OF_STATS
+_DUMP_CLEAN = "WITH " + _DUMP_EVENTS + "," + stats_of_events("events") + "," + _CLEAN_OF_STATS
 
 EVENT_LINES_TYPED_SQL = f"""
 WITH f AS (
@@ -119,7 +119,7 @@ SELECT f[1] AS tag, f[2] AS year, f[3] AS post_id, {_strict_long('f[4]')} AS sco
        {_strict_long('f[5]')} AS answers, {_strict_long('f[6]')} AS views
 FROM f WHERE len(f) >= 6"""
 
-_EVENT_STATS = "WITH typed AS (" + EVENT_LINES_TYPED_SQL + ")," + _stats_of("typed")
+_EVENT_STATS = "WITH typed AS (" + EVENT_LINES_TYPED_SQL + ")," + stats_of_events("typed")
 
 _RAW_STATS = f"""
 raw AS (
@@ -152,14 +152,14 @@ WHERE NOT ({missing}) AND y IS NOT NULL AND c IS NOT NULL AND y BETWEEN 2008 AND
 
 TAG_EVENTS_FROM_DUMP_SQL = "WITH " + _DUMP_EVENTS + "\nSELECT * FROM events"
 
-YEARLY_STATS_FROM_DUMP_SQL = "WITH " + _DUMP_EVENTS + "," + _stats_of("events") + "\nSELECT * FROM stats"
+YEARLY_STATS_FROM_DUMP_SQL = "WITH " + _DUMP_EVENTS + "," + stats_of_events("events") + "\nSELECT * FROM stats"
 
 _TOP20 = """
 SELECT year, rank, tag, count, total_views, total_score, total_answers FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY count DESC, total_views DESC, tag) AS INTEGER) AS rank
   FROM {src}) WHERE rank <= 20"""
 
-TAG_LEADERBOARD_SQL = "WITH " + _DUMP_EVENTS + "," + _stats_of("events") + _TOP20.format(src="stats")
+TAG_LEADERBOARD_SQL = "WITH " + _DUMP_EVENTS + "," + stats_of_events("events") + _TOP20.format(src="stats")
 
 DUMP_ATTRIBUTES_SQL = f"""
 SELECT line_no, {_attr('value', 'Id')} AS id, {_attr('value', 'PostTypeId')} AS post_type_id,
@@ -480,6 +480,23 @@ FROM answer JOIN (SELECT DISTINCT question_id, unnest(tags) AS tag FROM latest)
 GROUP BY ALL"""
 )
 
+QUESTION_AS_ANSWERED_SQL = (
+    "WITH "
+    + _DUMP_QUESTIONS
+    + ","
+    + _OWN_IDS
+    + f""",
+version AS (SELECT line_no, own_id, tags, score, answers, views FROM questions JOIN own USING (line_no) WHERE own_id IS NOT NULL),
+every_answer AS (
+  SELECT line_no, own_id, {_attr('value', 'ParentId')} AS parent
+  FROM own JOIN rowlines USING (line_no) WHERE kind = '2' AND length({_attr('value', 'CreationDate')}) >= 4
+)
+SELECT a.line_no, a.own_id AS answer_id, a.parent AS question_id, v.line_no AS question_line_no, v.tags, v.score, v.answers, v.views
+FROM every_answer a LEFT JOIN version v
+  ON v.line_no = (SELECT max(w.line_no) FROM version w WHERE w.own_id = a.parent AND w.line_no < a.line_no)
+WHERE a.own_id IS NULL OR a.line_no IN (SELECT min(line_no) FROM every_answer GROUP BY own_id)"""
+)
+
 DUMP_STATS_OVERFLOW_SQL = (
     "WITH "
     + _DUMP_EVENTS.replace("post_lines", "overflow_lines")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.clean import CLEAN_REJECT_REASONS, check_stat_lines, clean_stats
 from tagtide.operators.events import check_event_lines
-from tagtide.operators.extract import REJECT_REASONS, check_dump_lines, tag_events
+from tagtide.operators.extract import REJECT_REASONS, check_dump_lines, line_outcomes, tag_events
 from tagtide.operators.stats import top_tags, yearly_tag_stats
 from tagtide.plans import handoff_jobs, report_jobs
 from tagtide.plans.tables import dump_clean, event_lines, post_lines, stat_lines
 from tagtide.session import scratch_path
 from tagtide.sources import (
+    number_text_lines,
     read_clean_stats,
     read_table,
     read_text_lines,
@@ -186,3 +187,17 @@ def quarantine_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 def intake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine tables in a new folder under the shared checkpoint folder, with counts of all outcomes."""
     return quarantine_lines(spark, tables_dir, scratch_path(spark, "quarantine"))
+
+
+def intake_text_dump(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Take in a dump delivered as text, and tell what became of each line of the file.
+
+    Writes numbered_lines/ (the lines as read), tag_events/ (the event hand-off), and rejected_lines/, with the number,
+    text and reason of every line that yields no event.
+    Columns: line_no (from 1, in file order), outcome (``kept`` or the reason), n_events.
+    """
+    out = out_dir.rstrip("/")
+    lines = number_text_lines(spark, path, f"{out}/numbered_lines")
+    write_tag_events(tag_events(lines), f"{out}/tag_events")
+    check_dump_lines(lines).where(F.col("reason").isNotNull()).write.parquet(f"{out}/rejected_lines")
+    return line_outcomes(lines)

@@ -1,6 +1,7 @@
 """Readers and writers for the dump and the delimited hand-off files."""
 
 from tagtide.sources.files import (
+    number_text_lines,
     read_clean_stats,
     read_table,
     read_text_lines,
@@ -11,6 +12,7 @@ from tagtide.sources.files import (
 )
 
 __all__ = [
+    "number_text_lines",
     "read_clean_stats",
     "read_table",
     "read_text_lines",

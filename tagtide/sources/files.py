@@ -15,7 +15,7 @@ accept a single file or a folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.schemas import CLEAN_STATS
@@ -31,6 +31,23 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def number_text_lines(spark: SparkSession, path: str, staging: str) -> DataFrame:
+    """Lines of a text file or folder, numbered from 1 in file order. Columns: line_no, value.
+
+    Lines end at a line feed, a carriage return or both together. Files are read in blocks by many tasks; a line's
+    number is its position in its block plus the lines of all blocks before. The lines are first written to the
+    new folder ``staging``, so that positions and counts come from the same reading, whatever the blocks were. The
+    list of blocks is short: one for each ``spark.sql.files.maxPartitionBytes`` of text.
+    """
+    block = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    spark.read.text(path).select(*block, F.monotonically_increasing_id().alias("position"), "value").write.parquet(staging)
+    lines = spark.read.parquet(staging)
+    blocks = lines.groupBy("file", "start").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(F.broadcast(offsets), ["file", "start"]).select((F.col("position") + F.col("shift")).alias("line_no"), "value")
+
+
 def _write_lines(df: DataFrame, line: Column, path: str, mode: str) -> None:
     df.select(line.alias("value")).write.mode(mode).text(path)
 

@@ -44,7 +44,8 @@ def read_dump_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _start(frame, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start_query(frame, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a stream writer that runs once over what is there, at an interval, or continuously."""
     writer = frame.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -70,7 +71,7 @@ def start_event_stream(
         batch.unpersist()
 
     writer = tag_events(lines).writeStream.foreachBatch(write_batch)
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    return start_query(writer, checkpoint_dir, available_now, processing_time)
 
 
 def read_event_output(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def read_event_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/typed").drop("batch")
 
 
-def _with_averages(totals: DataFrame) -> DataFrame:
+def with_averages(totals: DataFrame) -> DataFrame:
+    """Totals per (year, tag) with their averages."""
     count = F.col("count")
     return totals.select(
         "year",
@@ -101,10 +103,10 @@ def start_yearly_stats_stream(
     table = table_dir.rstrip("/")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        _with_averages(changed).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        with_averages(changed).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = tag_totals(tag_events(lines)).writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    return start_query(writer, checkpoint_dir, available_now, processing_time)
 
 
 def read_upserted_stats(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def start_clean_stats_stream(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
-    return _start(
+    return start_query(
         clean_stats(changes, keep=["version"]).writeStream.foreachBatch(upsert), checkpoint_dir, available_now, processing_time
     )
 
@@ -148,7 +150,8 @@ def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.select("year", "tag", "row.*")
 
 
-def _version_before(spark: SparkSession, board_dir: str, batch_id: int) -> int | None:
+def version_before(spark: SparkSession, board_dir: str, batch_id: int) -> int | None:
+    """The last version of a table that was written before ``batch_id``; None if there is none."""
     try:
         versions = spark.read.parquet(board_dir).select("version")
     except AnalysisException as error:
@@ -180,7 +183,7 @@ def start_leaderboard_stream(
     def write_board(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed_years = changed.select("year").distinct()
-        previous_version = _version_before(spark, board, batch_id)
+        previous_version = version_before(spark, board, batch_id)
         if previous_version is None:
             reranked = top_tags(changed, k)
             result = reranked
@@ -194,12 +197,12 @@ def start_leaderboard_stream(
         result.write.mode("overwrite").parquet(f"{board}/version={batch_id}")
 
     writer = tag_totals(tag_events(lines)).writeStream.outputMode("update").foreachBatch(refresh)
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    return start_query(writer, checkpoint_dir, available_now, processing_time)
 
 
 def read_leaderboard(spark: SparkSession, board_dir: str) -> DataFrame:
     """The latest leaderboard version written by ``start_leaderboard_stream``."""
-    latest = _version_before(spark, board_dir, 2**62)
+    latest = version_before(spark, board_dir, 2**62)
     columns = ["year", "rank", "tag", *_TOTALS]
     if latest is None:
         return spark.createDataFrame([], "year string, rank int, tag string, count long, total_views long, "

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.functions import finite_double, parse_tags, strict_long, trim_controls, unescape_entities, whole_long, xml_attribute
+from tagtide.functions import date_millis, finite_double, parse_tags, strict_long, trim_controls, unescape_entities, whole_long, xml_attribute
 
 
 def _one(spark, expr, value):
@@ -82,3 +82,46 @@ def test_number_rules(spark, text, strict, whole):
 @pytest.mark.parametrize("text, value", [("1.5", 1.5), (" 2 ", 2.0), ("1e3", 1000.0), ("NaN", None), ("inf", None), ("1e400", None), ("x", None)])
 def test_finite_double(spark, text, value):
     assert _one(spark, finite_double, text) == value
+
+
+@pytest.mark.parametrize(
+    "text, whole",
+    [
+        ("1e-30", None),
+        ("12.0000000000000000001", None),
+        ("0e40", 0),
+        ("0e99999999999999999999", 0),
+        ("1e99999999999999999999", None),
+        ("-0.00", 0),
+        ("1200e-2", 12),
+        ("-.5e1", -5),
+        ("0001.50e1", 15),
+        ("9223372036854775807.000", 2**63 - 1),
+        ("9223372036854775808.0", None),
+        ("-9.223372036854775808e18", -(2**63)),
+        ("1e19", None),
+        (".", None),
+        ("1e", None),
+        (None, None),
+    ],
+)
+def test_whole_values_of_any_precision(spark, text, whole):
+    assert _one(spark, whole_long, text) == whole
+
+
+@pytest.mark.parametrize(
+    "created, millis",
+    [
+        ("1970-01-02T00:00:00.001", 86_400_001),
+        ("1969-12-31T23:59:59.999", -1),
+        ("2024-02-29T12:00:00.000", 1_709_208_000_000),
+        ("2023-02-29T12:00:00.000", None),
+        ("2024-02-29T24:00:00.000", None),
+        ("2024-02-29T12:00:00", None),
+        ("2024-02-29 12:00:00.000", None),
+        ("2024", None),
+        (None, None),
+    ],
+)
+def test_date_millis(spark, created, millis):
+    assert _one(spark, date_millis, created) == millis

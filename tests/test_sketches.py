@@ -12,7 +12,9 @@ from tagtide.sources import read_table
 
 @pytest.fixture(scope="module")
 def events(spark, data_root):
-    return tag_events(read_table(spark, os.path.join(data_root, "sf0.01", "post_lines.parquet"))).cache()
+    cached = tag_events(read_table(spark, os.path.join(data_root, "sf0.01", "post_lines.parquet"))).cache()
+    yield cached
+    cached.unpersist()  # other tests look at how reports read the same dump
 
 
 def test_approx_top_tags_bounds(events):

@@ -2,20 +2,27 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalized
 from tagtide.operators.extract import tag_events
+from tagtide.operators.posts import latest_questions
 from tagtide.operators.stats import top_tags, yearly_tag_stats
 from tagtide.streaming import (
+    read_answer_delays,
     read_clean_table,
+    read_current_stats,
     read_dump_stream,
     read_event_output,
     read_leaderboard,
     read_upserted_stats,
+    start_answer_match_stream,
     start_clean_stats_stream,
+    start_current_stats_stream,
     start_event_stream,
     start_leaderboard_stream,
+    start_post_stream,
     start_yearly_stats_stream,
 )
 
@@ -84,3 +91,43 @@ def test_clean_stats_follow_the_statistics_table(spark, tmp_dir):
         start_clean_stats_stream(spark, stats, clean, f"{tmp_dir}/c2", available_now=True).awaitTermination()
         rows = [tuple(r)[:4] for r in read_clean_table(spark, clean).collect()]
         assert rows == ([] if i == 0 else [(2020, "a", 12, 24)])
+
+
+def _post(kind, own, second, more=""):
+    return f'<row Id="{own}" PostTypeId="{kind}" {more} CreationDate="2020-01-01T00:00:{second:02d}.500" />'
+
+
+@pytest.mark.parametrize("size", [1, 3, 100])
+def test_answer_delays_in_any_order(spark, tmp_dir, size):
+    # made-up posts: answers before their question, a question that changes its date, an answer that changes its question
+    lines = [
+        _post(2, 10, 5, 'ParentId="1"'), _post(2, 11, 9, 'ParentId="2"'), _post(1, 1, 1), _post(2, 12, 7, 'ParentId="1"'),
+        _post(2, 13, 7, 'ParentId="404"'), _post(1, 2, 8), _post(1, 1, 3), _post(2, 12, 6, 'ParentId="2"'),
+        _post(2, 14, 7, 'ParentId="1"').replace("T", " "), _post(2, "", 4, 'ParentId="1"'), _post(2, 10, 5, 'ParentId="404"'),
+    ]
+    for i in range(0, len(lines), size):
+        _land(spark, f"{tmp_dir}/landing", [lines[i : i + size]], i)
+        stream = read_dump_stream(spark, f"{tmp_dir}/landing/*")
+        if i % 2 == 0 or i + size >= len(lines):  # stops and restarts, with one or several parts waiting
+            start_post_stream(stream, f"{tmp_dir}/out", f"{tmp_dir}/c1", available_now=True).awaitTermination()
+            start_answer_match_stream(spark, f"{tmp_dir}/out", f"{tmp_dir}/c2", available_now=True).awaitTermination()
+    got = sorted((tuple(r)[1:] for r in read_answer_delays(spark, f"{tmp_dir}/out").collect()), key=str)
+    assert got == sorted([("11", "2", 1000), ("12", "2", -2000), (None, "1", 1000)], key=str)
+
+
+@pytest.mark.parametrize("size", [2, 5, 100])
+def test_current_stats_take_back_replaced_versions(spark, tmp_dir, size):
+    lines = [
+        _row(1, 2020, "|a|b|", 5), _row(2, 2020, "|a|", 2**62), _row(1, 2020, "|a|b|", 5), _row(2, 2020, "|a|", 2**62), _row(3, 2020, "|a|", 2**62),
+        _row(3, 2020, "|a|", 2**63 - 1), _row(3, 2021, "|c|c|", 1), _row(2, 2020, "", 9), _row("", 2022, "|d|", 1), _row("", 2022, "|d|", 1), "<posts>",
+    ]
+    for i in range(0, len(lines), size):
+        _land(spark, f"{tmp_dir}/landing", [lines[i : i + size]], i)
+        stream = read_dump_stream(spark, f"{tmp_dir}/landing/*")
+        start_current_stats_stream(stream, f"{tmp_dir}/out", f"{tmp_dir}/c", available_now=True).awaitTermination()
+    dump = spark.createDataFrame(list(enumerate(lines)), "line_no long, value string")
+    events = latest_questions(dump).select("year", F.explode("tags").alias("tag"), "score", "answers", "views")
+    want = yearly_tag_stats(events)
+    got = read_current_stats(spark, f"{tmp_dir}/out")
+    assert got.columns == want.columns and got.dtypes == want.dtypes
+    assert normalized(got.collect()) == normalized(want.collect()) and got.count() == 4

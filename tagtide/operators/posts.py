@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions import leading_year, parse_tags, strict_long, trim_controls, xml_attribute
+from tagtide.functions import date_millis, leading_year, parse_tags, strict_long, trim_controls, xml_attribute
 from tagtide.operators.extract import question_lines, row_lines
 from tagtide.operators.stats import checked_long, exact_sum
-from tagtide.session import checkpoint_root
+from tagtide.session import checkpoint_root, written
 
 
 def own_id(value: Column) -> Column:
@@ -100,6 +100,66 @@ def answer_lines(lines: DataFrame) -> DataFrame:
     return answers.where((F.col("kind") == "2") & (F.length("created") >= 4)).drop("kind")
 
 
+def tag_user_cohorts(lines: DataFrame) -> DataFrame:
+    """Users by the year they first asked about a tag, and how many of them ask about it in each later year.
+
+    A user of a tag becomes one row with all active years, so nobody is counted twice and no distinct count is needed.
+    Columns: tag, cohort_year, year, n_users, cohort_size, share.
+    """
+    value = F.col("value")
+    questions = question_lines(lines.select("line_no", "value", own_id(value).alias("own_id"), xml_attribute(value, "OwnerUserId").alias("user")))
+    asked = _current(questions).where("user != ''").where(F.col("year").rlike("^[0-9]{4}$"))
+    active = asked.select(F.explode(parse_tags("raw_tags")).alias("tag"), "user", F.col("year").try_cast("int").alias("year"))
+    users = active.groupBy("tag", "user").agg(F.collect_set("year").alias("years"))
+    years = users.select("tag", F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    counts = years.groupBy("tag", "cohort_year", "year").agg(F.count(F.lit(1)).alias("n_users"))
+    cohort = Window.partitionBy("tag", "cohort_year")
+    sized = counts.withColumn("cohort_size", F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("n_users"))).over(cohort))
+    return sized.select("*", (F.col("n_users") / F.col("cohort_size")).alias("share"))
+
+
+def answer_delays(lines: DataFrame) -> DataFrame:
+    """The time from each answer's question to the answer, for current versions with valid dates.
+
+    One scan keeps what matters of the current posts in a narrow table, where answers then meet their questions.
+    Columns: line_no, year (of the answer), tags (of the question), delay_ms (negative if the answer is dated earlier).
+    """
+    value = F.col("value")
+    posts = row_lines(lines).select(
+        "line_no",
+        own_id(value).alias("own_id"),
+        xml_attribute(value, "PostTypeId").alias("kind"),
+        xml_attribute(value, "CreationDate").alias("created"),
+        xml_attribute(value, "ParentId").alias("parent"),
+        xml_attribute(value, "Tags").alias("raw_tags"),
+    )
+    posts = written(_current(posts.where(F.col("kind").isin("1", "2") & (F.length("created") >= 4)), "kind"), "current-posts")
+    questions = posts.where("kind = '1' and own_id is not null").select(
+        F.col("own_id").alias("question"), parse_tags("raw_tags").alias("tags"), date_millis("created").alias("asked")
+    )
+    answers = posts.where("kind = '2'").select("line_no", "parent", leading_year("created").alias("year"), date_millis("created").alias("answered"))
+    delays = answers.join(questions, F.col("parent") == F.col("question"))
+    return delays.select("line_no", "year", "tags", (F.col("answered") - F.col("asked")).alias("delay_ms")).where("delay_ms is not null")
+
+
+# Ranks of the estimated quantiles are at most this part of a group away.
+RANK_ERROR = 1e-4
+
+
+def answer_delay_quantiles(lines: DataFrame) -> DataFrame:
+    """Median and 95th percentile of the time to an answer, for every tag and year.
+
+    Spark's quantile sketch keeps a bounded summary of each group, merged before and after the shuffle. The values are
+    delays that occur; groups of fewer than 1 / ``RANK_ERROR`` answers are exact.
+    Columns: year, tag, n_answers, median_ms, p95_ms.
+    """
+    each = answer_delays(lines).select("year", F.explode(F.array_distinct("tags")).alias("tag"), "delay_ms")
+    quantiles = F.percentile_approx("delay_ms", [0.5, 0.95], int(1 / RANK_ERROR)).alias("q")
+    return each.groupBy("year", "tag").agg(F.count(F.lit(1)).alias("n_answers"), quantiles).select(
+        "year", "tag", "n_answers", F.col("q")[0].alias("median_ms"), F.col("q")[1].alias("p95_ms")
+    )
+
+
 # A question with more lines than this is followed in blocks of line numbers, each in its own task.
 BLOCK_LINES = 5_000_000
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import extract, posts, sketches
+from tagtide.operators import change_points, extract, posts, sketches, tag_graph, tag_sets
 from tagtide.operators.stats import OVERFLOW, overflowing_totals, top_tags, yearly_tag_stats
 from tagtide.plans.tables import dump_clean, dump_events, dump_stats, post_lines, table
+from tagtide.vocab import MIN_COUNT
 
 
 def tag_events_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +81,41 @@ def tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.tag_pairs(latest_questions(spark, tables_dir))
 
 
+def tag_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each tag is among the tags used together."""
+    return tag_graph.tag_importance(latest_questions(spark, tables_dir))
+
+
+def tag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of tags that are used together."""
+    return tag_graph.tag_communities(latest_questions(spark, tables_dir))
+
+
+def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more tags often used together, with how well the others predict each tag."""
+    return tag_sets.frequent_tag_sets(latest_questions(spark, tables_dir))
+
+
+def misspelt_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare tags one edit away from a tag of the clean statistics."""
+    return tag_sets.misspelt_tags(dump_events(spark, tables_dir), dump_clean(spark, tables_dir), MIN_COUNT)
+
+
+def tag_user_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users who first asked about a tag in one year ask about it again later."""
+    return posts.tag_user_cohorts(post_lines(spark, tables_dir))
+
+
+def tag_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which the popularity of a tag of the clean statistics shifts to a new level."""
+    return change_points.tag_change_points(post_lines(spark, tables_dir), dump_clean(spark, tables_dir))
+
+
+def answer_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of the time to an answer, per tag and year."""
+    return posts.answer_delay_quantiles(post_lines(spark, tables_dir))
+
+
 def dump_stats_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the yearly statistics of the damaged dump and name the totals that make them fail.
 

@@ -497,6 +497,81 @@ FROM every_answer a LEFT JOIN version v
 WHERE a.own_id IS NULL OR a.line_no IN (SELECT min(line_no) FROM every_answer GROUP BY own_id)"""
 )
 
+FREQUENT_TAG_SETS_SQL = (
+    "WITH RECURSIVE "
+    + _LATEST_QUESTIONS
+    + """,
+t AS (SELECT DISTINCT line_no, unnest(tags) AS tag FROM latest),
+subsets AS (
+  SELECT line_no, [tag] AS items, tag AS last_tag FROM t
+  UNION ALL SELECT line_no, list_append(items, tag), tag FROM subsets JOIN t USING (line_no) WHERE tag > last_tag
+),
+frequent AS (SELECT items, count(*) AS n FROM subsets GROUP BY items HAVING count(*) >= 10),
+rules AS (SELECT items, n AS n_set, unnest(items) AS consequent FROM frequent WHERE len(items) >= 3)
+SELECT a.items AS antecedent, consequent, n_set, a.n AS n_antecedent, c.n AS n_consequent, n_set / a.n AS confidence,
+       n_set / a.n * (SELECT count(*) FROM latest) / c.n AS lift
+FROM rules r JOIN frequent a ON a.items = list_filter(r.items, lambda x: x <> consequent) JOIN frequent c ON c.items = [consequent]"""
+)
+
+MISSPELT_TAGS_SQL = (
+    _DUMP_CLEAN
+    + """,
+n AS (SELECT tag, count(*) AS n FROM events GROUP BY tag)
+SELECT a.tag, b.tag AS suggestion, a.n AS n_tag, b.n AS n_suggestion
+FROM n a JOIN n b ON damerau_levenshtein(a.tag, b.tag) = 1 WHERE a.n < 10 AND b.tag IN (SELECT tag FROM clean)"""
+)
+
+_EXACT_TIME = r"'\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}'"
+
+
+def date_millis_sql(date: str) -> str:
+    return f"(CASE WHEN regexp_full_match({date}, {_EXACT_TIME}) THEN epoch_ms(try_cast({date} AS TIMESTAMP)) END)"
+
+
+_ANSWER_DELAYS = (
+    _LATEST_QUESTIONS
+    + f""",
+every_answer AS (
+  SELECT line_no, own_id, {_attr('value', 'ParentId')} AS parent, {_attr('value', 'CreationDate')} AS created
+  FROM own JOIN rowlines USING (line_no) WHERE kind = '2' AND length(created) >= 4
+),
+delays AS (
+  SELECT a.line_no, a.own_id AS answer_id, parent AS question_id, substr(created, 1, 4) AS answer_year, latest.tags,
+         {date_millis_sql('created')} - {date_millis_sql('attrs.cd')} AS delay_ms
+  FROM every_answer a JOIN latest ON question_id = parent JOIN attrs ON attrs.line_no = latest.line_no
+  WHERE (own_id IS NULL OR a.line_no IN (SELECT max(line_no) FROM every_answer GROUP BY own_id)) AND delay_ms IS NOT NULL
+)"""
+)
+
+ANSWER_DELAY_QUANTILES_SQL = (
+    "WITH "
+    + _ANSWER_DELAYS
+    + """,
+each AS (SELECT DISTINCT line_no, answer_year AS year, unnest(tags) AS tag, delay_ms FROM delays)
+SELECT year, tag, count(*) AS n_answers, quantile_disc(delay_ms, 0.5) AS median_ms, quantile_disc(delay_ms, 0.95) AS p95_ms
+FROM each GROUP BY year, tag"""
+)
+
+
+def answer_delays_sql() -> str:
+    """Delays of current answers, by line."""
+    return f"WITH {_ANSWER_DELAYS} SELECT line_no, answer_id, question_id, delay_ms FROM delays"
+
+
+TAG_USER_COHORTS_SQL = (
+    "WITH "
+    + _LATEST_QUESTIONS
+    + f""",
+active AS (
+  SELECT DISTINCT unnest(tags) AS tag, {_attr('value', 'OwnerUserId')} AS who, year::INTEGER AS year
+  FROM latest JOIN post_lines USING (line_no) WHERE regexp_full_match(year, '[0-9]{{4}}') AND {_attr('value', 'OwnerUserId')} <> ''
+),
+cohort AS (SELECT tag, who, min(year) AS cohort_year FROM active GROUP BY ALL),
+n AS (SELECT tag, cohort_year, year, count(*) AS n_users FROM active JOIN cohort USING (tag, who) GROUP BY ALL),
+size AS (SELECT tag, cohort_year, count(*) AS cohort_size FROM cohort GROUP BY ALL)
+SELECT tag, cohort_year, year, n_users, cohort_size, n_users / cohort_size AS share FROM n JOIN size USING (tag, cohort_year)"""
+)
+
 DUMP_STATS_OVERFLOW_SQL = (
     "WITH "
     + _DUMP_EVENTS.replace("post_lines", "overflow_lines")

@@ -37,6 +37,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table just written to the shared checkpoint folder, which cuts its lineage and computes it once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int | None, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is known to be small.
 

@@ -276,7 +276,9 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").where(~held_out("doc_id"))
-    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    # the labelled documents to learn from are picked by their ids, so no other text is moved
+    picked = labels.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    lexicon = learn_lexicon(docs.join(F.broadcast(picked), "doc_id"))
     return score_toxicity(docs, lexicon).select(
         "doc_id",
         held_out("doc_id").alias("held_out"),

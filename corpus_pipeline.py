@@ -5,7 +5,8 @@ personal data, and mix the rest to target shares of sources, languages and topic
 what the one before wrote, so a failed run loses one stage at most.
 
 ``documents`` has the columns doc_id, text, lang, source and n_chars. Documents without text or doc_id are
-kept by the filters, as nothing speaks against them; an empty table gives an empty result.
+kept by the filters, as nothing speaks against them; an empty table gives an empty result. Further columns keep
+their values, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,18 +22,25 @@ from tagtide.llm.toxicity import learn_lexicon, score_toxicity
 from tagtide.session import scratch_path
 
 MAX_TOXICITY = 0.5
+# A letter, digit or other sign beyond ASCII; texts without any have nothing to compare.
+_WORD_SIGN = r"[\w\x{80}-\x{10FFFF}]"
+
+
+def _bare(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``document`` beside its text, so that results of any name find their place."""
+    return docs.select(F.struct("*").alias("document"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below ``MAX_TOXICITY`` by a lexicon learned from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     lexicon = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, lexicon).where(F.col("score") < MAX_TOXICITY).select(*docs.columns)
+    return score_toxicity(_bare(docs), lexicon).where(F.col("score") < MAX_TOXICITY).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each class of near duplicates."""
-    others = near_duplicates(docs).where("class_id != doc_id").select("doc_id")
+    others = near_duplicates(docs.where(F.col("text").rlike(_WORD_SIGN))).where("class_id != doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -44,7 +52,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = mask_personal_data(_bare(docs))
+    masked = masked.select(*["text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ stretch of the turns before it; then come the turns that are new. The loss mask
 assistant texts only, so each of them is trained on once. Where the system turn and the next new turn
 exceed the budget together, that window goes without the system turn; later ones have it again.
 
-A turn is written as ``<|turn|>role<|text|>text<|end|>``. Control strings inside roles and texts are
+A turn is written as ``<|turn|>role<|text|>text<|end|>`` and a line break, and its tokens are those of all this. The
+line break keeps tokens from reaching into the next turn, so that turns add up to the window. Control strings inside roles and texts are
 broken up by a backslash, and backslashes are doubled; ``read_turns`` undoes this exactly.
 
 Nulls count as empty strings. Turns are taken in the order of turn, role and text; repeated rows are
@@ -49,6 +50,11 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def write_turn(role: str, text: str) -> str:
+    """A turn of a window, from escaped role and text."""
+    return f"<|turn|>{role}<|text|>{text}<|end|>\n"
+
+
 def read_turns(text: str) -> list[tuple[str, str]]:
     """Role and text of every turn of a window."""
     return [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(text)]
@@ -113,11 +119,11 @@ def _windows(turns: Iterable[_Turn], budget: int, history: int) -> Iterator[tupl
 def _written(conv_id: int, number: int, window: list[_Turn], repeated: int) -> dict:
     pieces, loss, at = [], [], 0
     for i, turn in enumerate(window):
-        head = f"<|turn|>{turn.role}<|text|>"
-        if i >= repeated and turn.role == "assistant":
-            loss.append({"start": at + len(head), "end": at + len(head) + len(turn.text)})
-        pieces.append(f"{head}{turn.text}<|end|>")
+        pieces.append(write_turn(turn.role, turn.text))
         at += len(pieces[-1])
+        if i >= repeated and turn.role == "assistant":
+            end = at - len("<|end|>\n")
+            loss.append({"start": end - len(turn.text), "end": end})
     return {
         "conv_id": conv_id, "window": number, "text": "".join(pieces), "n_tokens": sum(t.tokens for t in window),
         "n_repeated": repeated, "loss": loss,
@@ -141,7 +147,7 @@ def format_conversations(
         rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns), strict=True) for b in batches)
         done: list[dict] = []
         for conv_id, own in groupby(rows, key=lambda r: r[0]):
-            turns = (_Turn(r, t, count(f"{r}\n{t}")) for r, t in ((escape(r), escape(t)) for _, r, t in own))
+            turns = (_Turn(r, t, count(write_turn(r, t))) for r, t in ((escape(r), escape(t)) for _, r, t in own))
             for number, (window, repeated) in enumerate(_windows(turns, budget, history)):
                 done.append(_written(conv_id, number, window, repeated))
                 if len(done) == 500:

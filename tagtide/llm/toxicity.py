@@ -3,9 +3,9 @@
 Three steps are composed, each reading what the one before wrote:
 
 1. the *lexicon* turns words into classes: insult, threat, target, negation, report;
-2. the *clause machine* reads the classes of one clause and weighs each insult or threat by
-   what came before it: a negated or reported insult counts less, an aimed one more, and a
-   threat counts only together with a target;
+2. the *clause machine* reads the classes of one clause and weighs each insult or threat by its
+   context: it counts less after a negation, which covers joined insults up to the next target, and
+   less if the clause reports speech, before or after the quote. A threat counts only together with a target;
 3. the *document score* is the probability that at least one clause is toxic.
 
 Insults are words or stems (a word's first letters). Their weights are learned from labelled
@@ -49,7 +49,7 @@ KNOWN_INSULTS = (
 )
 KNOWN_WEIGHT = 0.9
 
-#: How much a toxic word counts after each class earlier in its clause, before labelled texts are seen.
+#: How much a negated and a reported toxic word count, before labelled texts are seen.
 CONTEXT_FACTORS = {NEGATION: 0.6, REPORT: 0.7}
 #: Labelled texts that these factors weigh as much as.
 FACTOR_TEXTS = 5
@@ -70,7 +70,7 @@ MIN_SHARE = 0.02
 ENOUGH_PATTERNS = 3
 
 _CLAUSE_ENDS = np.zeros(256, bool)
-_CLAUSE_ENDS[list(b".!?;:\n")] = True
+_CLAUSE_ENDS[list(b".!?;\n")] = True
 _WORD = re.compile(r"\w+")
 
 
@@ -214,7 +214,9 @@ class _ClassTable:
             for word, entry in zip(at[maybe[sure]].tolist(), place[sure].tolist(), strict=True):
                 found[word] = max(found.get(word, (9, 0.0)), entries[entry], key=lambda x: (x[1], -x[0]))
         order = np.array(sorted(found), np.int64)
-        clauses = np.cumsum(_CLAUSE_ENDS[words.data])[words.starts[order]] if len(order) else order
+        ends = _CLAUSE_ENDS[words.data]
+        ends[:-1] &= words.data[1:] != ord('"')  # what follows a quote may say who spoke
+        clauses = np.cumsum(ends)[words.starts[order]] if len(order) else order
         docs = np.searchsorted(words.offsets, order, side="right") - 1
         for word, doc, clause in zip(order.tolist(), docs.tolist(), clauses.tolist(), strict=True):
             yield doc, clause, *found[word]
@@ -222,14 +224,18 @@ class _ClassTable:
 
 def _toxic_words(classes: list[tuple[int, float]]) -> Iterator[tuple[float, set[int]]]:
     """Run the clause machine; weight and contexts of every toxic word."""
-    contexts: set[int] = set()
-    aimed = any(kind == TARGET for kind, _ in classes)
+    kinds = {kind for kind, _ in classes}
+    reported = kinds & {REPORT}
+    negated: set[int] = set()
+    covered = False  # whether the negation already covers a toxic word
     for kind, weight in classes:
-        if kind in CONTEXT_FACTORS:
-            contexts.add(kind)
-        elif kind == INSULT or kind == THREAT and aimed:
-            yield weight, contexts
-            contexts = set()
+        if kind == NEGATION:
+            negated, covered = {NEGATION}, False
+        elif kind == INSULT or kind == THREAT and TARGET in kinds:
+            yield weight, reported | negated
+            covered = True
+        elif kind == TARGET and covered:
+            negated = set()
 
 
 def _score_clause(classes: list[tuple[int, float]], factors: dict[int, float]) -> float:
@@ -269,16 +275,23 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     return add_text_results(docs, "score double, toxic_clauses long", prepare, text)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """Rows of ``docs`` with their label ``toxic``, at most ``max_labelled``.
+
+    They are picked by their ids before any text is read, so no other text is moved.
+    """
+    picked = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score all documents with a lexicon learned from four fifths of the labels.
 
     ``held_out`` marks documents whose labels were not used; they measure the accuracy.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").where(~held_out("doc_id"))
-    # the labelled documents to learn from are picked by their ids, so no other text is moved
-    picked = labels.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    lexicon = learn_lexicon(docs.join(F.broadcast(picked), "doc_id"))
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out("doc_id"))
+    lexicon = learn_lexicon(labelled_texts(docs, labels))
     return score_toxicity(docs, lexicon).select(
         "doc_id",
         held_out("doc_id").alias("held_out"),

@@ -17,7 +17,7 @@ from tagtide.llm.personal_data import find_personal_data, mask_personal_data
 from tagtide.llm.secret_scan import find_secrets, scan_secrets
 from tagtide.llm.source_mixing import mix_sources
 from tagtide.llm.spot_signatures import add_fingerprints, alike_fingerprints
-from tagtide.llm.toxicity import learn_lexicon, score_toxicity
+from tagtide.llm.toxicity import NEGATION, REPORT, Lexicon, learn_lexicon, score_toxicity
 
 ODD_TEXTS = [None, "", " \n\t", "one", "one", "é😀 ünï", "a" * 50_000, "x y " * 20_000, "!?!", "the the the the"]
 WORDS = [a + b for a in "ka lo mi ne pu ra so ti".split() for b in "bel dor fan gur hil jem".split()]
@@ -171,7 +171,17 @@ def test_chat_windows_read_back(spark):
     assert turns == [(r, t or "") for _, _, r, t in rows]
     learned = [chat_windows.unescape(w.text[s.start : s.end]) for w in windows for s in w.loss]
     assert learned == [t or "" for _, _, r, t in rows if r == "assistant"]
-    assert len(windows) > 4 and all(w.n_tokens <= 600 for w in windows)
+    assert len(windows) > 4 and all(len(w.text) == w.n_tokens <= 600 for w in windows)
+
+
+def test_window_tokens_count_the_marks(tmp_path):
+    """Tokens of the turns add up to those of the finished window."""
+    ranks = [bytes([b]) for b in range(256)] + [b"<|", b"|>", b"><", b"|><|", b"end", b">\n", b"\n<"]
+    path = tmp_path / "ranks"
+    path.write_text("".join(f"{base64.b64encode(token).decode()} {i}\n" for i, token in enumerate(ranks)))
+    count = chat_windows.TokenCounter(str(path))
+    turns = [chat_windows.write_turn("user", t) for t in ("", "a", "b <|", "\n", " c ")]
+    assert count("".join(turns)) == sum(map(count, turns))
 
 
 def test_long_system_turn_is_repeated_where_it_fits():
@@ -190,6 +200,14 @@ def test_alike_fingerprints(spark):
     assert [r.likeness >= 0.8 for r in alike_fingerprints(prints).collect()] == [True]
 
 
+def test_reported_and_negated_insults_are_read_alike(spark):
+    reported = ["he said you idiot", 'he said: "you idiot"', '"you idiot", he said', '"you idiot!" he said']
+    texts = [*reported, "they are not idiot or moron", "they are not idiot, you moron", "you idiot! he said no", "you idiot"]
+    lexicon = Lexicon({}, {NEGATION: 0.0, REPORT: 0.0})
+    scored = score_toxicity(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), lexicon)
+    assert [round(r.score, 6) for r in scored.orderBy("doc_id").collect()] == [0, 0, 0, 0, 0, 0.9, 0.9, 0.9]
+
+
 def test_toxicity_learns_stems_and_context(spark):
     rows = [(f"{prose(i)} grumbo{'aeiou'[i % 5]}k {prose(i + 500)}" if i % 4 == 0 else prose(i), int(i % 4 == 0)) for i in range(200)]
     lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tagtide.session import broadcast_if_bounded, checkpoint_root
 
-#: Phrases that mark a topic, tried in this order; other texts are prose.
+#: Phrases that mark a topic, tried in this order; other texts are prose. Masked addresses mark the same topic as plain ones.
 TOPICS = {
     "legal": ("License", "license", "Copyright", "copyright", "rights reserved"),
     "table": (" | ",),
-    "contact": ("@",),
+    "contact": ("@", "[EMAIL]"),
 }
 
 #: Target shares: those of the values listed, or an exponent that flattens the shares found.

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tagtide.llm.source_mixing import text_topic
 
 WORDS = [a + b for a in "ka lo mi ne pu ra so ti".split() for b in "bel dor fan gur hil jem".split()]
 
@@ -46,3 +47,11 @@ def test_stages_drop_only_what_they_are_for(spark, docs, tables, stage, dropped)
 def test_mixing_returns_documents_of_its_input(spark, docs, tables):
     mixed = {r.doc_id: r.text for r in corpus_pipeline.mix(spark, docs, tables).collect()}
     assert mixed.items() <= TEXTS.items()
+
+
+def test_masking_keeps_topics(spark, docs, tables):
+    before, after = (
+        {r.doc_id: r.topic for r in d.select("doc_id", text_topic().alias("topic")).collect()}
+        for d in (docs, corpus_pipeline.mask_private(spark, docs, tables))
+    )
+    assert before == after and before[10] == "contact"

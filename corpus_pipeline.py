@@ -18,7 +18,7 @@ from tagtide.llm.benchmark_overlap import find_benchmark_items
 from tagtide.llm.ngram_join import near_duplicates
 from tagtide.llm.personal_data import mask_personal_data
 from tagtide.llm.source_mixing import mix_sources
-from tagtide.llm.toxicity import learn_lexicon, score_toxicity
+from tagtide.llm.toxicity import labelled_texts, learn_lexicon, score_toxicity
 from tagtide.session import scratch_path
 
 MAX_TOXICITY = 0.5
@@ -33,8 +33,7 @@ def _bare(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below ``MAX_TOXICITY`` by a lexicon learned from the labelled ones."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = learn_lexicon(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return score_toxicity(_bare(docs), lexicon).where(F.col("score") < MAX_TOXICITY).select("document.*")
 
 

@@ -7,8 +7,8 @@
   values of the keys it changed, and readers take the latest value per key.
   The year is a plain key, with no watermark, so late lines are never dropped.
 * ``start_clean_stats_stream`` follows that table and keeps its clean rows current.
-* ``start_leaderboard_stream`` keeps the same totals and replaces the top K of
-  each changed year. A year's new top K is drawn from its previous top K and
+* ``start_leaderboard_stream`` keeps the same totals and ranks the top K of
+  each year anew. A year's new top K is drawn from its previous top K and
   the tags whose totals changed in the batch: a changed tag's count only grows,
   so a tag that did not change cannot overtake anything and needs no rereading.
   Each batch therefore reads one small leaderboard version, never the full
@@ -174,27 +174,15 @@ def start_leaderboard_stream(
     stat_columns = ["year", "tag", *_TOTALS]
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*stat_columns).persist()
-        try:
-            write_board(changed, batch_id)
-        finally:
-            changed.unpersist()
-
-    def write_board(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed_years = changed.select("year").distinct()
-        previous_version = version_before(spark, board, batch_id)
-        if previous_version is None:
-            reranked = top_tags(changed, k)
-            result = reranked
-        else:
-            previous = spark.read.parquet(f"{board}/version={previous_version}")
-            kept = previous.select(*stat_columns).join(changed.select("year", "tag"), ["year", "tag"], "left_anti")
-            candidates = kept.join(changed_years, "year").unionByName(changed)
-            reranked = top_tags(candidates, k)
-            carried = previous.join(changed_years, "year", "left_anti").select(*reranked.columns)
-            result = carried.unionByName(reranked)
-        result.write.mode("overwrite").parquet(f"{board}/version={batch_id}")
+        # the changed totals are read once: every further read would update the state store again
+        previous_version = version_before(changed.sparkSession, board, batch_id)
+        if previous_version is not None:
+            previous = changed.sparkSession.read.parquet(f"{board}/version={previous_version}")
+            # at most k replaced rows of a year stand among the first 2 * k; a tag's newest row has its highest count
+            first = top_tags(changed.select(*stat_columns).unionByName(previous.select(*stat_columns)), 2 * k)
+            newest = first.groupBy("year", "tag").agg(F.max_by(F.struct(*_TOTALS), "count").alias("row"))
+            changed = newest.select("year", "tag", "row.*")
+        top_tags(changed, k).write.mode("overwrite").parquet(f"{board}/version={batch_id}")
 
     writer = tag_totals(tag_events(lines)).writeStream.outputMode("update").foreachBatch(refresh)
     return start_query(writer, checkpoint_dir, available_now, processing_time)

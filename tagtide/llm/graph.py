@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.session import checkpoint_root
+from tagtide.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,11 +13,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round merges every node into the neighbour that is first in an order drawn anew, which at
     least halves long chains on average, and replaces the edges by those between merged nodes. Edges and
-    labels stay distributed; each round ends in a checkpoint.
+    labels stay distributed. Each round writes them as tables, whose size Spark knows. A checkpoint would keep the
+    size estimated for its joins, and that number gets three times as many digits in every round.
     """
-    checkpoint_root(edges.sparkSession)
     edges = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    edges = edges.checkpoint()
+    edges = written(edges, "edges")
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     turn = 0
     while not edges.isEmpty():
@@ -29,13 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         merged = both.groupBy("a").agg(F.min(ranked("b")).alias("first")).select(
             F.col("a").alias("old"), F.least("first", ranked("a"))["node"].alias("new")
-        ).checkpoint()
-        labels = labels.join(merged, labels["label"] == merged["old"], "left").select(
-            "node", F.coalesce("new", "label").alias("label")
-        ).checkpoint()
-        edges = (
-            edges.join(merged.toDF("a", "na"), "a").join(merged.toDF("b", "nb"), "b").where("na != nb")
-            .select(F.least("na", "nb").alias("a"), F.greatest("na", "nb").alias("b")).distinct().checkpoint()
         )
-    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+        merged = written(merged, "merged")
+        # each join is sorted: a broadcast would hold a row for every node left
+        labels = labels.join(merged.hint("merge"), labels["label"] == merged["old"], "left")
+        labels = written(labels.select("node", F.coalesce("new", "label").alias("label")), "labels")
+        edges = edges.join(merged.toDF("a", "na").hint("merge"), "a").join(merged.toDF("b", "nb").hint("merge"), "b")
+        edges = edges.where("na != nb").select(F.least("na", "nb").alias("a"), F.greatest("na", "nb").alias("b"))
+        edges = written(edges.distinct(), "edges")
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component")).hint("merge")
     return labels.join(smallest, "label").select("node", "component")

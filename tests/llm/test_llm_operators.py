@@ -66,6 +66,11 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(31), 0), 40: 40, 45: 40, 50: 40}
 
 
+def test_size_estimates_do_not_grow_with_the_rounds_of_components(spark):
+    found = connected_components(spark.range(300).selectExpr("id as a", "id + 1 as b"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
+
+
 @pytest.mark.parametrize("block", [1_000_000, 2_000])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)

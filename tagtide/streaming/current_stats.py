@@ -1,7 +1,8 @@
 """Yearly tag statistics of current question versions, kept up to date as parts of the dump arrive.
 
-The state store holds the current version of every question. When a newer one arrives, Spark looks up that
-question alone, and the change leaves as two signed rows: the old version's values to take away and the new ones to
+The state store holds the current version of every question. Questions whose Ids differ only in the last
+characters share an entry, so that each call of Python handles many of them at once. When newer versions arrive, Spark
+looks up their entries alone, and the change leaves as signed rows: the old versions' values to take away and the new ones to
 add. Each part then costs the questions in it plus one pass over the stored statistics, which have a row per year
 and tag. Totals are stored exactly, so a sum may leave 64 bits between parts as long as it comes back.
 """
@@ -23,33 +24,48 @@ from tagtide.operators.stats import checked_long
 from tagtide.streaming.dump_stream import start_query, version_before, with_averages
 
 _VALUES = ["year", "raw_tags", "score", "answers", "views"]
-_VERSION = "line_no long, year string, raw_tags string, score long, answers long, views long"
+_CHANGE = "sign long, year string, raw_tags string, score long, answers long, views long"
+#: Questions whose Ids are equal up to this many last characters share an entry of the state store.
+SHARED_CHARS = 3
+_STATE = ["own_id", "line_no", *_VALUES]
+_STATE_SCHEMA = (
+    "own_id array<string>, line_no array<long>, year array<string>, raw_tags array<string>, "
+    "score array<long>, answers array<long>, views array<long>"
+)
 _TOTALS = {"total_views": "views", "total_score": "score", "total_answers": "answers"}
 
 
+def _newest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The newest version of each question; one without own Id is never replaced."""
+    rows = rows.sort_values("line_no", kind="stable")
+    return rows[rows["own_id"].isna() | ~rows["own_id"].duplicated(keep="last")]
+
+
 def _newest_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Drop older versions within each batch of rows, so that a question exported very often stays small."""
     for rows in parts:
-        rows = rows.sort_values("line_no")
-        yield rows[rows["own_id"].isna() | ~rows["own_id"].duplicated(keep="last")]
+        yield _newest(rows)
 
 
-def _replace_version(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = None
+def _replace_versions(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if key[0] is None:
+        for rows in parts:
+            yield rows.assign(sign=1)[["sign", *_VALUES]]
+        return
+    arrived = None
     for rows in parts:
-        row = rows.loc[rows["line_no"].idxmax(), ["line_no", *_VALUES]]
-        newest = row if newest is None or row["line_no"] > newest["line_no"] else newest
-    new = (int(newest["line_no"]), newest["year"], newest["raw_tags"], *(int(newest[c]) for c in _VALUES[2:]))
-    changes = [(1, *new[1:])]
-    if key[0] is not None:  # a question without own Id is never replaced
-        old = tuple(state.get) if state.exists else None
-        if old and new[0] <= old[0]:
-            return
-        state.update(new)
-        if old:
-            changes = [] if old[1:] == new[1:] else [(-1, *old[1:]), *changes]
-    if changes:
-        yield pd.DataFrame(changes, columns=["sign", *_VALUES])
+        arrived = _newest(rows[_STATE] if arrived is None else pd.concat([arrived, rows[_STATE]]))
+    arrived = arrived.assign(sign=1)
+    if state.exists:
+        stored = pd.DataFrame(dict(zip(_STATE, state.get, strict=True))).assign(sign=-1)
+        current = _newest(pd.concat([arrived, stored]))  # of equal lines the stored one stays
+        arrived = current[current["sign"] == 1]
+        changes = pd.concat([stored[stored["own_id"].isin(arrived["own_id"])], arrived])
+    else:
+        current = changes = arrived
+    if len(arrived):
+        state.update(tuple(current[c].tolist() for c in _STATE))
+        yield changes[["sign", *_VALUES]]
 
 
 def start_current_stats_stream(
@@ -58,11 +74,13 @@ def start_current_stats_stream(
     """Update the statistics in ``table_dir`` from arriving lines; every part writes a new version of the table."""
     table = table_dir.rstrip("/")
     questions = question_lines(lines.select("line_no", "value", own_id(F.col("value")).alias("own_id")))
-    questions = questions.select("own_id", F.expr("if(own_id is null, line_no, null)").alias("alone"), "line_no", *_VALUES)
+    shared = F.expr(f"left(own_id, length(own_id) - {SHARED_CHARS})").alias("ids")
+    alone = F.expr("if(own_id is null, line_no div 1000, null)").alias("alone")
+    questions = questions.select(shared, alone, "own_id", "line_no", *_VALUES)
     changes = (
         questions.mapInPandas(_newest_lines, questions.schema)
-        .groupBy("own_id", "alone")
-        .applyInPandasWithState(_replace_version, "sign long, " + _VERSION.split(", ", 1)[1], _VERSION, "append", GroupStateTimeout.NoTimeout)
+        .groupBy("ids", "alone")
+        .applyInPandasWithState(_replace_versions, _CHANGE, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -131,3 +131,12 @@ def test_current_stats_take_back_replaced_versions(spark, tmp_dir, size):
     got = read_current_stats(spark, f"{tmp_dir}/out")
     assert got.columns == want.columns and got.dtypes == want.dtypes
     assert normalized(got.collect()) == normalized(want.collect()) and got.count() == 4
+
+
+def test_questions_share_entries_of_the_state_store(spark, tmp_dir):
+    _land(spark, f"{tmp_dir}/landing", [[_row(i, 2020, "|a|") for i in range(4000, 4050)]], 0)
+    stream = read_dump_stream(spark, f"{tmp_dir}/landing/*")
+    query = start_current_stats_stream(stream, f"{tmp_dir}/out", f"{tmp_dir}/c", available_now=True)
+    query.awaitTermination()
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 1
+    assert read_current_stats(spark, f"{tmp_dir}/out").first()["count"] == 50

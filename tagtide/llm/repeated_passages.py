@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,9 @@ def _removals(ids: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
     return {"id": ids[starts], "start": places[starts].astype(np.int32), "windows": lengths.astype(np.int32)}
 
 
-_SENT = "shard int, id long, start int, windows int, ids binary, starts binary, lengths binary, hashes binary"
-_SENT_ARROW = pa.schema([
-    ("shard", pa.int32()), ("id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
-    *((c, pa.binary()) for c in ("ids", "starts", "lengths", "hashes")),
-])
+_PACKED = ("ids", "starts", "lengths", "hashes")
+_SENT = "shard int, " + ", ".join(f"{c} binary" for c in _PACKED)
+_SENT_ARROW = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in _PACKED)])
 
 
 def _groups(keys: np.ndarray, groups: int) -> np.ndarray:
@@ -129,12 +128,14 @@ def _crowded_groups(docs: DataFrame, size: int, groups: int, most: int) -> np.nd
 
 
 def _send(size: int, shards: int, crowded: np.ndarray):
-    """Packed runs of windows for each shard, and the removals that are already certain (in shard -1)."""
+    """Packed runs of windows for each shard. Removals that are already certain travel along, without hashes."""
 
     def pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, keys: np.ndarray, again: np.ndarray) -> Iterator[pa.RecordBatch]:
-        certain = _removals(ids[again], places[again])
-        empty = {c: pa.nulls(len(certain["id"]), pa.binary()) for c in ("ids", "starts", "lengths", "hashes")}
-        yield pa.RecordBatch.from_pydict({"shard": np.full(len(certain["id"]), -1, np.int32), **certain, **empty}, schema=_SENT_ARROW)
+        rows = []
+        if again.any():
+            certain = _removals(ids[again], places[again])
+            shard = int(mix(hashes[:1])[0] % np.uint64(shards))
+            rows.append({"shard": shard, "ids": certain["id"].tobytes(), "starts": certain["start"].tobytes(), "lengths": certain["windows"].tobytes()})
         ids, places, hashes, keys = (x[~again] for x in (ids, places, hashes, keys))
         keys = np.where(crowded[_groups(keys, len(crowded))], hashes, keys)
         starts, lengths = _runs(ids, places, keys)
@@ -142,7 +143,6 @@ def _send(size: int, shards: int, crowded: np.ndarray):
         order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(shards + 1))
         packed = hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
-        rows = []
         for s in np.flatnonzero(np.diff(bounds)):
             own = order[bounds[s] : bounds[s + 1]]
             windows = np.repeat(starts[own], lengths[own]) + positions_in_group(lengths[own])
@@ -159,11 +159,16 @@ def _send(size: int, shards: int, crowded: np.ndarray):
     return run
 
 
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Ids, first places and lengths of the runs in packed rows."""
+    return tuple(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("ids", np.int64), ("starts", np.int32), ("lengths", np.int32)))
+
+
 def _meet(shard: pa.Table) -> pa.Table:
-    """Windows of a shard that also begin earlier."""
-    ids, starts, lengths = (
-        np.frombuffer(b"".join(shard[c].to_pylist()), t) for c, t in (("ids", np.int64), ("starts", np.int32), ("lengths", np.int32))
-    )
+    """Windows of a shard that also begin earlier, and the removals that were certain before."""
+    certain = dict(zip(("id", "start", "windows"), _unpacked(shard.filter(pc.is_null(shard["hashes"]))), strict=True))
+    shard = shard.filter(pc.is_valid(shard["hashes"]))
+    ids, starts, lengths = _unpacked(shard)
     packed = np.frombuffer(b"".join(shard["hashes"].to_pylist()), np.uint8).reshape(-1, _HASH_BYTES)
     hashes = np.zeros((len(packed), 8), np.uint8)
     hashes[:, :_HASH_BYTES] = packed
@@ -171,7 +176,7 @@ def _meet(shard: pa.Table) -> pa.Table:
     ids = np.repeat(ids, lengths)
     places = np.repeat(starts, lengths) + positions_in_group(lengths).astype(np.int32)
     again = _repeats(ids, places, hashes)
-    return pa.table(_removals(ids[again], places[again]))
+    return pa.concat_tables([pa.table(certain), pa.table(_removals(ids[again], places[again]))])
 
 
 def _keep(size: int):
@@ -213,12 +218,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     ``id`` is an integer column without repeats; ``size`` is the number of words in a window.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    sent = deal_windows(docs, size)
-    met = sent.where("shard >= 0").groupBy("shard").applyInArrow(_meet, "id long, start int, windows int")
-    spans = (
-        sent.where("shard = -1").select("id", "start", "windows").unionByName(met)
-        .groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    )
+    met = deal_windows(docs, size).groupBy("shard").applyInArrow(_meet, "id long, start int, windows int")
+    spans = met.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     kept = docs.join(spans, "id", "left").mapInArrow(_keep(size), "id long, text string, n_words long, n_removed long")
     return kept.select(F.col("id").alias(id), F.col("text").alias(text), "n_words", "n_removed")
 

@@ -106,6 +106,12 @@ def test_repeated_passages_equal_a_scan(spark, monkeypatch):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_windows_are_dealt_once(spark):
+    docs = spark.createDataFrame([(i, prose(i % 3, 40)) for i in range(6)], "doc_id long, text string")
+    plan = repeated_passages.remove_repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow run(") == 2  # one pass deals the windows, one removes words
+
+
 def test_personal_data(spark):
     text = "write to a@b.com_x@y.org é +1 (499) 555-6503 card 4111 1111 1111 1111, 4111 1111 1111 1112, DE89 3704 0044 0532 0130 00 at 300.1.1.1 or 10.0.0.1"
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")

@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from tagtide.session import written
 
 MIN_QUESTIONS = 10
+#: Questions for each task that builds prefix trees.
+TASK_QUESTIONS = 50_000
 
 
 def frequent_tag_sets(questions: DataFrame, min_questions: int = MIN_QUESTIONS) -> DataFrame:
     """Every set of three or more tags that ``min_questions`` rows of ``questions`` carry, with a rule for each of its tags.
 
-    Spark's FP-growth mines prefix trees in shards; a part of a frequent set is frequent too, so its count is among the results.
+    Spark's FP-growth mines prefix trees in shards, whose number grows with the questions, so that the trees of a task don't.
+    A part of a frequent set is frequent too, so its count is among the results.
     Columns: antecedent (the other tags, sorted), consequent, n_set, n_antecedent, n_consequent, confidence, lift.
     """
-    baskets = questions.select(F.array_distinct("tags").alias("tags"))
+    baskets = written(questions.select(F.array_distinct("tags").alias("tags")), "tag-baskets")
     n = baskets.count()
+    tasks = n // TASK_QUESTIONS + 1
     # half a question less keeps rounding from raising the limit; with too few questions nothing reaches it
-    miner = FPGrowth(itemsCol="tags", minSupport=min(1.0, (min_questions - 0.5) / max(n, 1)))
-    found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_questions)
+    miner = FPGrowth(itemsCol="tags", minSupport=min(1.0, (min_questions - 0.5) / max(n, 1)), numPartitions=tasks)
+    found = miner.fit(baskets.repartition(tasks)).freqItemsets.where(F.col("freq") >= min_questions)
     sets = written(found.select(F.array_sort("items").alias("tags"), F.col("freq").alias("n")), "tag-sets")
     rules = sets.where(F.size("tags") >= 3).select("tags", F.col("n").alias("n_set"), F.explode("tags").alias("consequent"))
     rules = rules.withColumn("antecedent", F.array_remove("tags", F.col("consequent"))).drop("tags")

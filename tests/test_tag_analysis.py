@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tagtide.operators import tag_sets
 from tagtide.operators.change_points import best_cuts, tag_change_points
 from tagtide.operators.posts import answer_delay_quantiles, tag_user_cohorts
 from tagtide.operators.tag_graph import tag_communities, tag_importance
@@ -62,6 +63,20 @@ def test_frequent_sets_equal_counting_all_subsets(spark, tag_lists):
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_tasks_that_mine_tag_sets_grow_in_number(spark, monkeypatch):
+    tasks = []
+
+    class Miner(tag_sets.FPGrowth):
+        def fit(self, baskets):
+            tasks.append((baskets.rdd.getNumPartitions(), self.getNumPartitions()))
+            return super().fit(baskets)
+
+    monkeypatch.setattr(tag_sets, "FPGrowth", Miner)
+    monkeypatch.setattr(tag_sets, "TASK_QUESTIONS", 10, raising=False)
+    assert frequent_tag_sets(_questions(spark, [["a", "b", "c"]] * 95).coalesce(1), 3).count() == 3
+    assert tasks == [(10, 10)]
+
+
 def test_nothing_comes_of_no_questions(spark):
     for operator in (tag_importance, tag_communities, frequent_tag_sets):
         for lists in ([], [["a"]], [[]]):

@@ -115,6 +115,18 @@ def test_answer_delays_in_any_order(spark, tmp_dir, size):
     assert got == sorted([("11", "2", 1000), ("12", "2", -2000), (None, "1", 1000)], key=str)
 
 
+def test_waiting_posts_are_kept_on_disk(spark, tmp_dir):
+    _land(spark, f"{tmp_dir}/landing", [[_post(2, 10, 5, 'ParentId="1"'), _post(1, 1, 1)]], 0)  # made-up posts
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    stream = read_dump_stream(spark, f"{tmp_dir}/landing/*")
+    start_post_stream(stream, f"{tmp_dir}/out", f"{tmp_dir}/c1", available_now=True).awaitTermination()
+    query = start_answer_match_stream(spark, f"{tmp_dir}/out", f"{tmp_dir}/c2", available_now=True)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[0]["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(provider) == before
+
+
 @pytest.mark.parametrize("size", [2, 5, 100])
 def test_current_stats_take_back_replaced_versions(spark, tmp_dir, size):
     lines = [

@@ -1,8 +1,9 @@
 """Encode texts into byte-pair tokens and back, with a vocabulary read from a tokenizer file.
 
 Words repeat, so each task merges a distinct word once. The new words of a slice of texts lie in one
-array of symbols, with an index from each pair of neighbouring symbols to all its positions. Pairs are
-taken in ascending order of rank: every position of the pair is merged, and the pairs that begin or end
+array of symbols. Short words are merged side by side: each step merges the pair of the lowest rank in every word.
+Long words would take many such steps, so they have an index from each pair of neighbouring symbols to all its positions.
+Pairs are taken in ascending order of rank: every position of the pair is merged, and the pairs that begin or end
 there move to the lists of their new ranks. A merge only makes pairs of later ranks, so one pass is enough.
 """
 
@@ -12,6 +13,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +25,11 @@ from tokenizers import pre_tokenizers
 from tagtide.llm.batches import add_text_results
 from tagtide.llm.words import mix, run_hashes, running_sums, text_slices
 
-#: Distinct words that a task remembers; it starts anew when they are more.
+#: Distinct words that a task remembers, and their tokens; it starts anew when they are more.
 MAX_WORDS = 200_000
+MAX_WORD_TOKENS = 2_000_000
+#: Words of at most this many bytes are merged side by side.
+SHORT_WORD = 32
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(5)
 _AFTER_QUOTE = [[ord(c) for c in x] for x in ("s", "t", "m", "d", "re", "ve", "ll")]
@@ -86,6 +91,47 @@ class WordSplitter:
         return np.flatnonzero(begins[:n])
 
 
+class WordTokens:
+    """The tokens of the words met so far. ``encode`` turns new words into their tokens, in one array, and how many each has."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._rows: dict[int, int] = {}
+        self._ids = np.zeros(0, np.int32)
+        self._offsets = np.zeros(1, np.int64)
+
+    def look_up(self, text: str, chars: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in one array, and offsets that cut it into words.
+
+        ``chars`` are the code points of ``text``, and a word begins at each of ``starts``, the first of which is 0.
+        """
+        row = self._word_rows(text, chars, starts)
+        n = np.diff(self._offsets)[row]
+        total = np.concatenate(([0], np.cumsum(n)))
+        return self._ids[np.arange(total[-1]) + np.repeat(self._offsets[row] - total[:-1], n)], total
+
+    def _word_rows(self, text: str, chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The row of each word among the words met so far; new ones are encoded together."""
+        ends = np.append(starts[1:], len(chars))
+        hashes = run_hashes(running_sums(mix(chars.astype(np.uint64) + np.uint64(1))), starts, ends - starts)
+        distinct, example, row = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._rows) > MAX_WORDS or len(self._ids) > MAX_WORD_TOKENS:
+            self._forget()
+        known = self._rows
+        new = [i for i, h in enumerate(distinct.tolist()) if h not in known]
+        if new:
+            at = example[new]
+            tokens, counts = self._encode([text[i:j] for i, j in zip(starts[at].tolist(), ends[at].tolist())])
+            for h in distinct[new].tolist():
+                known[h] = len(known)
+            self._ids = np.concatenate((self._ids, tokens))
+            self._offsets = np.concatenate((self._offsets, self._offsets[-1] + np.cumsum(counts)))
+        return np.fromiter(map(known.__getitem__, distinct.tolist()), np.int64, len(distinct))[row]
+
+
 class BytePairCoder:
     """The vocabulary of a byte-level tokenizer file, and the words merged so far."""
 
@@ -109,6 +155,7 @@ class BytePairCoder:
         keys = np.array([a << 32 | b for a, b, _ in self._merges], np.int64)
         self._pair_ranks = np.argsort(keys)
         self._pair_keys = keys[self._pair_ranks]
+        self._wholes = np.array([whole for _, _, whole in self._merges], np.int32)
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes = [b""] * (max([*ids.values(), *added.values()]) + 1)
         for token, i in ids.items():
@@ -118,15 +165,55 @@ class BytePairCoder:
         self.special = added
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self._splitter = WordSplitter()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._rows: dict[int, int] = {}
-        self._ids = np.zeros(0, np.int32)
-        self._offsets = np.zeros(1, np.int64)
+        self._words = WordTokens(lambda words: self.merge_words([w.encode() for w in words]))
 
     def merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words in one array, and how many each word has."""
+        is_short = np.fromiter(map(len, words), np.int64, len(words)) <= SHORT_WORD
+        parts = []
+        for merge, chosen in ((self._merge_short, is_short), (self._merge_long, ~is_short)):
+            at = np.flatnonzero(chosen)
+            if len(at):
+                tokens, counts = merge([words[i] for i in at.tolist()])
+                parts.append((tokens, np.repeat(at, counts)))
+        tokens, owner = (np.concatenate(x) for x in zip(*parts))
+        return tokens[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+    def _ranks_at(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the pair that begins at each of ``at``; the number of merges if it can't be merged."""
+        keys = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
+        found = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
+        return np.where((self._pair_keys[found] == keys) & (symbols[at + 1] >= 0), self._pair_ranks[found], len(self._merges))
+
+    def _merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        # a separator after each word keeps pairs from going beyond it
+        symbols = np.insert(self._byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.cumsum(sizes - 1), -1)
+        owner, ranks = np.repeat(np.arange(len(words)), sizes), np.full(len(symbols), len(self._merges))
+        ranks[:-1] = self._ranks_at(symbols, np.arange(len(symbols) - 1))
+        done = []
+        while len(symbols):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(owner))))
+            is_open = lowest < len(self._merges)
+            done.append((symbols[~is_open], owner[~is_open]))
+            symbols, owner, ranks, lowest = (x[is_open] for x in (symbols, owner, ranks, lowest))
+            at = np.flatnonzero(ranks == lowest)
+            # of overlapping pairs, as in a run of one letter, every other one is merged
+            order = np.arange(len(at))
+            at = at[(order - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, order, 0))) % 2 == 0]
+            symbols[at] = self._wholes[ranks[at]]
+            left = np.ones(len(symbols), bool)
+            left[at + 1] = False
+            symbols, owner, ranks = symbols[left], owner[left], ranks[left]
+            at -= np.arange(len(at))
+            for changed in (at, at[at > 0] - 1):
+                ranks[changed] = self._ranks_at(symbols, changed)
+        symbols, owner = (np.concatenate(x) for x in zip(*done))
+        owner, symbols = owner[symbols >= 0], symbols[symbols >= 0]
+        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+    def _merge_long(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         # a separator after each word keeps pairs from going beyond it
         flat = np.insert(self._byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.cumsum(sizes), -1)
@@ -172,24 +259,6 @@ class BytePairCoder:
         bounds = [*first.tolist(), len(places)]
         return {rank: places[i:j] for rank, i, j in zip(distinct.tolist(), bounds, bounds[1:])}
 
-    def _word_rows(self, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The row of each word among the words merged so far; new ones are merged together."""
-        hashes = run_hashes(running_sums(mix(chars.astype(np.uint64) + np.uint64(1))), starts, sizes)
-        distinct, example, row = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._rows) > MAX_WORDS:
-            self._forget()
-        known = self._rows
-        new = [i for i, h in enumerate(distinct.tolist()) if h not in known]
-        if new:
-            at = example[new]
-            words = [chars[s : s + n].tobytes().decode("utf-32-le").encode() for s, n in zip(starts[at].tolist(), sizes[at].tolist())]
-            tokens, counts = self.merge_words(words)
-            for h in distinct[new].tolist():
-                known[h] = len(known)
-            self._ids = np.concatenate((self._ids, tokens))
-            self._offsets = np.concatenate((self._offsets, self._offsets[-1] + np.cumsum(counts)))
-        return np.fromiter(map(known.__getitem__, distinct.tolist()), np.int64, len(distinct))[row]
-
     def encode(self, texts: list[str], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in one array, and the offsets that cut it into texts.
 
@@ -206,15 +275,13 @@ class BytePairCoder:
         fixed, owner = np.array(fixed, np.int32), np.array(owner, np.int64)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         bounds = np.concatenate(([0], np.cumsum(lengths)))
-        chars = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        joined = "".join(pieces)
+        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         counts = np.where(fixed >= 0, 1, 0)
         ids = np.zeros(0, np.int32)
         if len(chars):
             starts = self._splitter.starts(chars, bounds[:-1][lengths > 0])
-            row = self._word_rows(chars, starts, np.diff(np.append(starts, len(chars))))
-            n = np.diff(self._offsets)[row]
-            total = np.concatenate(([0], np.cumsum(n)))
-            ids = self._ids[np.arange(total[-1]) + np.repeat(self._offsets[row] - total[:-1], n)]
+            ids, total = self._words.look_up(joined, chars, starts)
             counts = counts + np.diff(total[np.searchsorted(starts, bounds)])
         piece_ends = np.cumsum(counts)
         out = np.empty(piece_ends[-1] if len(counts) else 0, np.int32)

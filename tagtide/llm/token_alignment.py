@@ -10,8 +10,10 @@ from what the pieces report about their edges.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tagtide.llm.batches import add_text_results
-from tagtide.llm.byte_pair_coding import load_coder
+from tagtide.llm.byte_pair_coding import WordTokens, load_coder
 from tagtide.llm.words import SLICE_BYTES
 from tagtide.session import scratch_path
 
@@ -122,24 +124,57 @@ def byte_pair_encoder(path: str) -> Encoder:
     return encode
 
 
+class PieceCoder:
+    """A piece model that puts a space before each text, and the words it has cut so far.
+
+    A piece that had a space after another character could join two words. Without such pieces every word has the same tokens
+    in every text, so each is cut once; with them, whole texts take the place of words.
+    """
+
+    def __init__(self, path: str):
+        self._pieces = pieces = SentencePieceProcessor(model_file=path)
+        names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+        self.vocabulary = TokenBytes([
+            bytes([int(name[3:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
+        ])
+        self._cuts_words = not any(re.search("[^▁]▁", name) for name in names)
+        # the model gives an empty text no tokens, so those of a single space are what it adds to the end of another text
+        self._space = pieces.encode("a ")[len(pieces.encode("a")) :]
+        self._words = WordTokens(self._cut)
+
+    def _cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x if w != " " else self._space for w, x in zip(words, self._pieces.encode([w[1:] for w in words], num_threads=1))]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, counts.sum()), counts
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts in one array, and the offsets that cut it into texts."""
+        spaced = [" " + t if t else "" for t in texts]
+        bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, spaced), np.int64, len(spaced)))))
+        joined = "".join(spaced)
+        if not joined:
+            return np.zeros(0, np.int32), bounds
+        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        begins = np.zeros(len(chars) + 1, bool)
+        if self._cuts_words:
+            begins[1:-1] = (chars[1:] == 32) & (chars[:-1] != 32)
+        begins[bounds] = True
+        starts = np.flatnonzero(begins[:-1])
+        ids, offsets = self._words.look_up(joined, chars, starts)
+        return ids, offsets[np.searchsorted(starts, bounds)]
+
+
 @lru_cache(maxsize=2)
-def _load_pieces(path: str) -> tuple[SentencePieceProcessor, TokenBytes]:
-    pieces = SentencePieceProcessor(model_file=path)
-    names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
-    return pieces, TokenBytes([
-        bytes([int(name[3:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
-    ])
+def _load_pieces(path: str) -> PieceCoder:
+    return PieceCoder(path)
 
 
 def piece_encoder(path: str) -> Encoder:
     """Tokens of the text by a piece model that puts a space before it."""
 
     def encode(texts: list[str]) -> Encoding:
-        pieces, vocabulary = _load_pieces(path)
-        ids = pieces.encode(texts, num_threads=1)
-        offsets = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))))
-        flat = np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in ids)]).astype(np.int32)
-        return Encoding(flat, offsets, vocabulary)
+        coder = _load_pieces(path)
+        return Encoding(*coder.encode(texts), coder.vocabulary)
 
     return encode
 

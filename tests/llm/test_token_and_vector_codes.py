@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tagtide.llm import token_alignment, vector_codes
@@ -52,6 +53,24 @@ def test_forgotten_words_are_merged_again(byte_pairs, texts, monkeypatch):
     assert load_coder(byte_pairs) is coder
 
 
+def test_pieces_equal_the_library_and_words_are_cut_once(pieces, texts):
+    texts = [t or "" for t in texts] + ["a ", "a  ", "a   b", " a", "   "]
+    coder = token_alignment.PieceCoder(pieces)
+    ids, offsets = coder.encode(texts)
+    assert [ids[i:j].tolist() for i, j in zip(offsets, offsets[1:])] == SentencePieceProcessor(model_file=pieces).encode(texts)
+    coder._words._encode = None  # no word is new any more
+    again, _ = coder.encode(texts[::-1])
+    assert sorted(again.tolist()) == sorted(ids.tolist())
+
+
+def test_short_and_long_words_merge_alike(byte_pairs):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("aaaethnr é", k=draw.randrange(1, 30))).encode() for _ in range(500)]
+    coder = load_coder(byte_pairs)
+    short, long = coder._merge_short(words), coder._merge_long(words)
+    assert short[0].tolist() == long[0].tolist() and short[1].tolist() == long[1].tolist()
+
+
 @pytest.mark.parametrize("piece", [1, 2, 7, 1000])
 def test_merged_pieces_find_every_shared_end(piece):
     draw = np.random.default_rng(piece)
